@@ -30,29 +30,31 @@ def _range_id(key: Column, edges: Sequence[float]) -> Column:
 
 
 def ranked_running_sum(df: DataFrame, key: str, tiebreak: Sequence[str], value: str,
-                       n_ranges: int = 64) -> DataFrame:
+                       n_ranges: int = 64, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank`` (1-based, ascending ``key`` then ``tiebreak``) and ``running`` (sum of
-    ``value`` over ranks 1..rank) to every row, distributed over key ranges.
+    ``value`` over ranks 1..rank) to every row, within each ``partition_by`` group.
 
     ``key`` must be a non-null numeric column; sort descending by negating it first.
+    A hot group does not land in one task: its rows are spread over the key ranges.
     """
+    parts = list(partition_by)
     edges = _range_edges(df, key, n_ranges)
     staged = df.withColumn("__range", _range_id(F.col(key), edges))
-    per_range = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__cnt"),
-                                              F.sum(value).alias("__sum"))
-    # one row per range: a bounded table, so the window over it is tiny
-    w_all = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = staged.groupBy(*parts, "__range").agg(F.count(F.lit(1)).alias("__cnt"),
+                                                      F.sum(value).alias("__sum"))
+    # one row per (group, range): bounded by the number of groups times n_ranges
+    w_all = Window.partitionBy(*parts).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        "__range",
+        *parts, "__range",
         F.coalesce(F.sum("__cnt").over(w_all), F.lit(0)).alias("__cnt_before"),
-        F.coalesce(F.sum("__sum").over(w_all), F.lit(0.0)).alias("__sum_before"),
+        F.coalesce(F.sum("__sum").over(w_all), F.lit(0)).alias("__sum_before"),
     )
-    w = Window.partitionBy("__range").orderBy(F.col(key), *[F.col(t) for t in tiebreak])
+    w = Window.partitionBy(*parts, "__range").orderBy(F.col(key), *[F.col(t) for t in tiebreak])
     ranked = staged.withColumns({
         "__rn": F.row_number().over(w),
         "__run": F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     })
-    out = ranked.join(F.broadcast(offsets), "__range")
+    out = ranked.join(offsets, [*parts, "__range"])
     return out.withColumns({
         "rank": (F.col("__rn") + F.col("__cnt_before")).cast("int"),
         "running": F.col("__run") + F.col("__sum_before"),

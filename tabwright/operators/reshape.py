@@ -16,8 +16,10 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str =
     return long.filter(F.col(value).isNotNull()) if drop_nulls else long
 
 
-def stack_wide(wide: DataFrame, cols: Sequence[str], stats: Sequence[str], name: str = "column_name") -> DataFrame:
-    """Turn a one-row table with ``<col>__<stat>`` columns into one row per column."""
+def stack_wide(wide: DataFrame, cols: Sequence[str], stats: Sequence[str], name: str = "column_name",
+               keep: Sequence[str] = ()) -> DataFrame:
+    """Turn a one-row table with ``<col>__<stat>`` columns into one row per column,
+    carrying the ``keep`` columns onto every row."""
     body = ", ".join(
         "'{c}', {vals}".format(c=c, vals=", ".join(f"`{c}__{s}`" for s in stats)) for c in cols)
-    return wide.selectExpr(f"stack({len(cols)}, {body}) as ({name}, {', '.join(stats)})")
+    return wide.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(cols)}, {body}) as ({name}, {', '.join(stats)})")
