@@ -52,3 +52,10 @@ def test_split_bounds(spark, small_dir):
     n = sum(parts.values())
     for name, w in (("train", 0.6), ("validation", 0.2), ("test", 0.2)):
         assert abs(parts.get(name, 0) - n * w) <= 4 * (n * w * (1 - w)) ** 0.5
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_knn_matches_sql(spark, request, folder):
+    from tabwright.plans import house_models
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(house_models.knn_price(spark, data_dir), house_models.KNN_PRICE_SQL, data_dir)
