@@ -35,15 +35,28 @@ def test_preparation(spark, small_dir):
     assert np.isfinite(x).all() and np.allclose(x.mean(axis=0), 0, atol=1e-6)
 
 
-def test_feedback_update_example(spark):
+def test_feedback_update_wrong_then_right(spark):
     counts = spark.createDataFrame([("p", "x", 2), ("p", "y", 1), ("q", "y", 1), ("q", "z", 1)],
                                    "class string, term string, cnt bigint")
     docs = spark.createDataFrame([("p", 1), ("q", 1)], "class string, docs bigint")
     batch = spark.createDataFrame([(9, "q", ["x", "z"])], "msg_id bigint, folder string, tokens array<string>")
     out, _ = messages.feedback_update_of(counts, docs, batch)
     got = {(r["class"], r["term"]): r["cnt"] for r in out.collect()}
-    # wrong at first (p wins), then a tie resolved to q below 0.6, then q at exactly 0.6
-    assert got[("q", "z")] == 3 and got[("p", "x")] == 2 and got[("q", "y")] == 1
+    # p wins at first; z alone scores 1 for q, so z is learned; then p and q tie,
+    # which counts as right, so retraining stops
+    assert got == {("p", "x"): 2, ("p", "y"): 1, ("q", "y"): 1, ("q", "z"): 2}
+
+
+def test_feedback_update_right_but_unsure(spark):
+    counts = spark.createDataFrame([("p", "x", 1), ("p", "y", 1), ("q", "y", 1), ("q", "w", 1)],
+                                   "class string, term string, cnt bigint")
+    docs = spark.createDataFrame([("p", 1), ("q", 1)], "class string, docs bigint")
+    batch = spark.createDataFrame([(3, "p", ["x", "y", "y", "y"])], "msg_id bigint, folder string, tokens array<string>")
+    out, _ = messages.feedback_update_of(counts, docs, batch)
+    got = {(r["class"], r["term"]): r["cnt"] for r in out.collect()}
+    # p scores 4/7 (right, below 0.6): x alone scores 1 for p and is learned once; y
+    # alone scores 1/2 and is not
+    assert got == {("p", "x"): 2, ("p", "y"): 1, ("q", "y"): 1, ("q", "w"): 1}
 
 
 def test_feedback_update_job(spark, small_dir):
