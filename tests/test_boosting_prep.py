@@ -62,3 +62,40 @@ def test_feedback_update_right_but_unsure(spark):
 def test_feedback_update_job(spark, small_dir):
     counts = messages.feedback_update(spark, small_dir)
     assert counts.filter("cnt <= 0").count() == 0 and counts.count() > 0
+
+
+def _holdout(df, key):
+    from tabwright.functions.columns import uniform
+    held = uniform(7, key) < 0.2
+    return df.filter(~held), df.filter(held)
+
+
+def test_shot_boosting_beats_made_share(spark, small_dir):
+    from pyspark.ml import Pipeline
+    from tabwright.plans import shot_models
+    from tabwright.plans.shots import labelled
+    data = shot_models.shot_table(spark, small_dir).filter(labelled()).withColumn("row_id", F.col("shot_id"))
+    train, test = _holdout(data, "shot_id")
+    prep = Pipeline(stages=shot_models.stages()).fit(train)
+    for variant in ("real", "discrete"):
+        members = boosting.samme(prep.transform(train), rounds=10, variant=variant)
+        scored = boosting.samme_probability(prep.transform(test).select("row_id", "features", "label"),
+                                            members, variant).toPandas()
+        y, p = scored["label"].to_numpy(), np.clip(scored["probability_1"].to_numpy(), 1e-15, 1 - 1e-15)
+        share = np.clip(train.select(F.avg("label")).first()[0], 1e-15, 1 - 1e-15)
+        loss = -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+        base = -np.mean(y * np.log(share) + (1 - y) * np.log(1 - share))
+        assert loss < base, (variant, loss, base)
+
+
+def test_house_boosting_beats_mean(spark, small_dir):
+    from pyspark.ml import Pipeline
+    train_all, _ = house_models._train_score(spark, small_dir, "log_price")
+    train, test = _holdout(train_all.withColumn("row_id", F.col("house_id")), "house_id")
+    prep = Pipeline(stages=house_models.feature_stages()).fit(train)
+    members = boosting.adaboost_r2(prep.transform(train), rounds=10)
+    pred = boosting.weighted_median(prep.transform(test).select("label", "features"), members).toPandas()
+    mean = train.select(F.avg("label")).first()[0]
+    rmse = np.sqrt(np.mean((pred["label"] - pred["prediction"]) ** 2))
+    base = np.sqrt(np.mean((pred["label"] - mean) ** 2))
+    assert rmse < base, (rmse, base)
