@@ -29,3 +29,19 @@ def test_network_jobs(spark, small_dir):
     assert held.filter(~F.col("fraud_probability").between(0, 1)).count() == 0
     price = networks.dense_price(spark, small_dir, steps=50)
     assert price.filter("predicted_price <= 0 OR predicted_price IS NULL").count() == 0
+
+
+def test_tree_sum_matches_direct_sum(spark):
+    import numpy as np
+    from tabwright.operators import trainer
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3))
+    y = (x @ np.array([1.0, -2.0, 0.5]) + rng.normal(scale=0.1, size=400)).tolist()
+    df = spark.createDataFrame([(i, x[i].tolist(), y[i]) for i in range(400)], "id long, x array<double>, y double")
+
+    def fit(n_parts):
+        spec = trainer.DenseSpec(layers=[3, 4, 1], steps=5, step_size=0.05, seed=11)
+        return trainer._flatten(trainer.train(df.repartition(n_parts, "id"), [spec], "id")[0].params)
+
+    # 4 partitions are summed on the driver, 40 go through the per-bucket sums first
+    assert np.allclose(fit(4), fit(40), rtol=1e-9, atol=1e-12)
