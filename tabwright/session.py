@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,6 +47,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def committed_versions(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Sorted numbers N of the ``<key>=N`` subfolders of ``folder`` that hold committed
+    Parquet files.
+
+    The files are listed by Spark's own file index, so the folder may be on any file
+    system Spark reads (HDFS, object stores, local disk); files of a write that has not
+    committed yet are still under a hidden temporary folder and are not listed.
+    """
+    try:
+        files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                 .parquet(folder).inputFiles())
+    except AnalysisException:
+        return []
+    pattern = re.compile(rf"/{re.escape(key)}=(\d+)/")
+    return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for a job's own intermediate table."""
     base = checkpoint_dir(spark)
