@@ -11,14 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.common import documents, staged, words
 
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
 SEED_WORDS = 6
-SPACING = 12
+SPACING = 20
 #: A step between seeds costs this much for each word that it skips in either text.
 GAP_COST = 0.05
 #: Largest step of a chain, in words.
@@ -40,7 +40,7 @@ def seeds(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 h = batch.column("hashes")[i].values
-                h = h.to_numpy(zero_copy_only=False) if h is not None else np.empty(0, np.int64)
+                h = h.to_numpy(zero_copy_only=False).astype(np.int64) if h is not None else np.empty(0, np.int64)
                 if len(h) < SEED_WORDS:
                     continue
                 mixed = np.zeros(len(h) - SEED_WORDS + 1, np.uint64)
@@ -140,7 +140,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     third of all documents gives two matches per seed and document and never all pairs. Null and
     short texts have no passages; a copy of a text shares all of it.
     """
-    hashes = F.transform(words(F.lower("text")), lambda w: F.xxhash64(F.regexp_replace(w, r"[.,;:!?]+$", "")))
+    hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
     found = staged(seeds(rows), "seeds")
     place = F.struct("row", "at")
@@ -148,7 +148,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     matches = (
         found.join(shared, "seed")
         .select("row", "at", F.explode(F.array("low", "high")).alias("other"))
-        .filter("row <> other.row").select("row", "at", F.col("other.row").alias("other"), F.col("other.at").alias("other_at")).distinct()
+        .filter("row <> other.row").select("row", "at", F.col("other.row").alias("other"), F.col("other.at").alias("other_at"))
     )
 
     def chained(table: pa.Table) -> pa.Table:
@@ -157,8 +157,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         columns = {n: pa.array([c[i] for c in runs], pa.int32()) for i, n in enumerate(names)}
         return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
 
-    enough = matches.groupBy("row", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    spans = matches.join(enough, ["row", "other"]).groupBy("row", "other").applyInArrow(
+    enough = matches.withColumn("n", F.count("*").over(Window.partitionBy("row", "other"))).filter("n > 1").drop("n")
+    spans = enough.groupBy("row", "other").applyInArrow(
         chained, "row bigint, other bigint, start int, stop int, other_start int, other_stop int")
     spans = staged(spans.withColumn("id", F.monotonically_increasing_id()), "chains")
 
