@@ -58,9 +58,12 @@ def core_flags(points: DataFrame, key: str, pairs: DataFrame, min_points: int) -
     return out.withColumn("is_core", F.col("neighbours") >= min_points)
 
 
-def dbscan(points: DataFrame, key: str, vec: str, eps: float, min_points: int, axes: Sequence[int],
-           max_rounds: int = 200) -> DataFrame:
-    """(key, cluster, is_core, neighbours) per point; cluster ids are the smallest core key."""
+def dbscan(points: DataFrame, key: str, vec: str, eps: float, min_points: int, axes: Sequence[int]) -> DataFrame:
+    """(key, cluster, is_core, neighbours) per point; cluster ids are the smallest core key.
+
+    Labels spread until none changes. In each round a core point also takes over the label of
+    the point that its label names, so a chain of n core points needs about log2(n) rounds.
+    """
     pairs = reliable(neighbour_pairs(points, key, vec, eps, axes))
     flags = reliable(core_flags(points, key, pairs, min_points))
     cores = flags.filter("is_core").select(key)
@@ -68,12 +71,14 @@ def dbscan(points: DataFrame, key: str, vec: str, eps: float, min_points: int, a
              .join(cores.withColumnRenamed(key, "b"), "b", "left_semi").select("a", "b"))
     edges = reliable(edges)
     labels = cores.select(F.col(key).alias("node"), F.col(key).alias("label"))
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")) \
             .agg(F.min("label").alias("cand"))
         new = labels.join(spread, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
         new = reliable(new)
+        named = new.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        new = reliable(new.join(named, "label").select("node", F.least("label", "further").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.limit(1).count() == 0:

@@ -41,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tabwright-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     spark.sparkContext.setCheckpointDir(current)
@@ -64,6 +66,14 @@ def committed_versions(spark: SparkSession, folder: str, key: str) -> list[int]:
     return sorted({int(m.group(1)) for f in files for m in [pattern.search(f)] if m})
 
 
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder on any file system that Spark reads holds committed Parquet files."""
+    try:
+        return bool(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(folder).inputFiles())
+    except AnalysisException:
+        return False
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for a job's own intermediate table."""
     base = checkpoint_dir(spark)

@@ -29,6 +29,15 @@ def test_balanced_bagging(spark, small_dir, tmp_path):
     assert set(ok["oob_correct"]) <= {0, 1}
 
 
+def test_default_bagging_runs_with_few_frauds_and_uses_the_real_draws(spark, small_dir):
+    members = 12
+    oob = {r["payment_id"]: r for r in ensembles.bagging_oob(spark, small_dir, members=members).collect()}
+    train = ensembles._fraud_frame(spark, small_dir).filter("split = 'train'")
+    seeds = [ensembles._member_seed(train, m, 23) for m in range(members)]
+    drawn = train.select("payment_id", F.array(*[ensembles._draws(s) for s in seeds]).alias("w")).collect()
+    assert all((oob[r["payment_id"]]["oob_probability"] is None) == (min(r["w"]) > 0) for r in drawn)
+
+
 def test_forest_sweeps(spark, small_dir, tmp_path):
     out = store_models.forest_sweeps(spark, small_dir, model_path=str(tmp_path / "rf")).toPandas()
     assert len(out) == 17 and (out["validation_rmse"] > 0).all()
