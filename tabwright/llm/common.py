@@ -5,6 +5,8 @@ A word is a run of characters other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,20 @@ def bound(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+_staged: list[str] = []
+
+
+@contextmanager
+def one_result(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends well, except the last one, which holds its result."""
+    first = len(_staged)
+    yield
+    for path in _staged[first:-1]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    del _staged[first:]
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the session's shared checkpoint folder and read it back.
 
@@ -41,6 +57,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
     df.write.parquet(path)
+    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

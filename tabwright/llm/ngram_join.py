@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tabwright.llm.common import bound, documents, staged, words
+from tabwright.llm.common import bound, documents, one_result, staged, words
 from tabwright.llm.components import components
 
 #: Each size band ends at this many times its start.
@@ -43,7 +43,7 @@ class Similarity:
 
     def spare(self, differing: int) -> int:
         """Extra blocks: the more of them, the more blocks must agree, and the fewer agree by chance."""
-        return 1 + -(-(differing + 1) * (5 if self.percent >= 90 else 8) // 20)
+        return 1 + -(-(differing + 1) * (5 if self.percent >= 90 else 7) // 20)
 
 
 def shingle_hashes(text: Column, size: int) -> Column:
@@ -220,15 +220,16 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     Equal sets are collapsed to one first, so copies are never paired. Rows without words are linked with
     nothing. Rows that share a doc_id are compared each by its own text; a null doc_id is never the smallest unless alone.
     """
-    rows = staged(sketches(docs, like), "sketches")
-    equal = rows.filter("n > 0").groupBy("n", "set_hash", "set_check").agg(F.min("row").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    members = rows.select("doc_id", "row", "n", "set_hash", "set_check").join(equal, ["n", "set_hash", "set_check"], "left")
-    members = staged(members.select("doc_id", "row", "n", F.coalesce("first", "row").alias("first")), "set-members")
-    sets = rows.join(staged(members.filter("first <> row").select("row"), "equal-sets"), "row", "left_anti")
-    clusters = components(candidate_links(sets))
-    groups = components(verified_links(docs, sets, clusters, like))
-    grouped = members.join(groups, F.col("first") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "first").alias("component"))
-    grouped = staged(grouped, "near-copies")
+    with one_result(docs.sparkSession):
+        rows = staged(sketches(docs, like), "sketches")
+        equal = rows.filter("n > 0").groupBy("n", "set_hash", "set_check").agg(F.min("row").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+        members = rows.select("doc_id", "row", "n", "set_hash", "set_check").join(equal, ["n", "set_hash", "set_check"], "left")
+        members = staged(members.select("doc_id", "row", "n", F.coalesce("first", "row").alias("first")), "set-members")
+        sets = rows.join(staged(members.filter("first <> row").select("row"), "equal-sets"), "row", "left_anti")
+        clusters = components(candidate_links(sets))
+        groups = components(verified_links(docs, sets, clusters, like))
+        grouped = members.join(groups, F.col("first") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "first").alias("component"))
+        grouped = staged(grouped, "near-copies")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).filter("size > 1").drop("size")
     return grouped.join(smallest, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
