@@ -61,5 +61,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: A staged table of ids is broadcast up to so many rows (some tens of MB); a larger one is joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def few_or_shuffled(ids: DataFrame) -> DataFrame:
+    """Mark a staged table of a few numbers per row for broadcast when its measured size allows it."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")

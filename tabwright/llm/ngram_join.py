@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tabwright.llm.common import bound, documents, one_result, staged, words
+from tabwright.llm.common import bound, documents, few_or_shuffled, one_result, staged, words
 from tabwright.llm.components import components
 
 #: Each size band ends at this many times its start.
@@ -197,7 +197,7 @@ def verified_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, like:
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1), lambda j: (j != F.col("tile")) | (F.col("tiles") == 1))
     texts = docs.select(F.col("doc_id").alias("of"), "text", F.xxhash64("text").alias("hash"))
     held = (
-        texts.join(chosen, F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+        texts.join(few_or_shuffled(chosen), F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
         .select("component", "row", "tile", F.array_distinct(shingle_hashes(F.col("text"), like.words)).alias("shingles"), others.alias("others"))
         .select("component", "row", "tile", "shingles", F.explode("others").alias("other"))
         .select("component", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"), "row", "shingles")
@@ -225,7 +225,7 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
         equal = rows.filter("n > 0").groupBy("n", "set_hash", "set_check").agg(F.min("row").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
         members = rows.select("doc_id", "row", "n", "set_hash", "set_check").join(equal, ["n", "set_hash", "set_check"], "left")
         members = staged(members.select("doc_id", "row", "n", F.coalesce("first", "row").alias("first")), "set-members")
-        sets = rows.join(staged(members.filter("first <> row").select("row"), "equal-sets"), "row", "left_anti")
+        sets = rows.join(few_or_shuffled(staged(members.filter("first <> row").select("row"), "equal-sets")), "row", "left_anti")
         clusters = components(candidate_links(sets))
         groups = components(verified_links(docs, sets, clusters, like))
         grouped = members.join(groups, F.col("first") == F.col("node"), "left").select("doc_id", "n", F.coalesce("component", "first").alias("component"))
@@ -242,4 +242,4 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id. Rows without a doc_id stay."""
     gone = near_copies(docs, like).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(staged(gone, "dropped-near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(few_or_shuffled(staged(gone, "dropped-near-copies")), "doc_id", "left_anti").select(*docs.columns)

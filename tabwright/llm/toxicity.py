@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import documents, staged
+from tabwright.llm.common import documents, few_or_shuffled, staged
 
 #: At most about this many labelled rows are used to learn (chosen by a hash of the id).
 MAX_LABELLED = 12_000
@@ -203,4 +203,4 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic. Rows without a doc_id stay; one toxic row condemns all of its id."""
     gone = scored(docs, labels).filter("score >= 0.5 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(staged(gone, "toxic-ids"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(few_or_shuffled(staged(gone, "toxic-ids")), "doc_id", "left_anti").select(*docs.columns)
