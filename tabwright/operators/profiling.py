@@ -102,32 +102,24 @@ def shape_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def pairwise_correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every unordered pair, over rows where both values are present.
 
-    One aggregate computes, per pair, the count and the co-moments of the rows where
-    both are non-null (pairwise deletion). r is null when n < 2 or either column
-    is constant over those rows.
+    Each row gives its value pairs to one group per column pair, which is summed before the
+    shuffle, so only the pairs' co-moments move. r is null when n < 2 or either column
+    is constant over the rows where both are present.
     """
     names = sorted(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{a}__{b}"
-            aggs += [
-                F.count(xa).alias(f"{tag}__n"),
-                F.covar_samp(xa, xb).alias(f"{tag}__cov"),
-                F.var_samp(xa).alias(f"{tag}__va"),
-                F.var_samp(xb).alias(f"{tag}__vb"),
-            ]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    stack = "stack({}, {}) as (col_a, col_b, n, cov, va, vb)".format(
-        len(pairs), ", ".join(f"'{a}', '{b}', `{t}__n`, `{t}__cov`, `{t}__va`, `{t}__vb`"
-                              for a, b, t in pairs))
-    long = wide.selectExpr(stack)
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
+                      for i in range(len(names)) for j in range(i + 1, len(names))])
+    values = df.select(F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
+    # a row of nulls keeps pairs that never meet, with n = 0
+    nothing = df.sparkSession.range(1).select(F.array_repeat(F.lit(None).cast("double"), len(names)).alias("x"))
+    met = values.union(nothing).select("x", F.explode(pairs).alias("p")).select(
+        "p.i", "p.j", F.get("x", F.col("p.i")).alias("a"), F.get("x", F.col("p.j")).alias("b"))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    xa, xb = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    sums = met.groupBy("i", "j").agg(F.count(xa).alias("n"), F.covar_samp(xa, xb).alias("cov"),
+                                     F.var_samp(xa).alias("va"), F.var_samp(xb).alias("vb"))
     r = F.when((F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
                F.col("cov") / F.sqrt(F.col("va") * F.col("vb")))
-    return long.select("col_a", "col_b", F.col("n").cast("bigint").alias("n"),
+    name = F.array(*[F.lit(c) for c in names])
+    return sums.select(F.get(name, F.col("i")).alias("col_a"), F.get(name, F.col("j")).alias("col_b"), "n",
                        F.when(r > 1, 1.0).when(r < -1, -1.0).otherwise(r).alias("r"))

@@ -10,7 +10,7 @@ bounds are applied to its output.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.sources.tables import load
@@ -86,3 +86,27 @@ def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0
                       min_confidence: float = 0.5) -> DataFrame:
     """Association rules of the clean baskets."""
     return association_rules_of(basket_items(spark, data_dir), min_support, min_confidence)
+
+
+def recommended_items(baskets: DataFrame, rules: DataFrame, top: int = 3) -> DataFrame:
+    """Up to ``top`` further items per basket from the rules whose antecedent the basket holds.
+
+    A rule meets a basket only at the first item of its antecedent, so no pair is tried twice. An item that
+    several rules offer takes the highest confidence, then the largest support.
+    """
+    held = baskets.select("basket_id", "items", F.explode("items").alias("first"))
+    fits = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    offers = (
+        held.join(rules.withColumn("first", F.get("antecedent", F.lit(0))), "first").filter(fits)
+        .groupBy("basket_id", F.col("consequent").alias("item"))
+        .agg(F.max(F.struct("confidence", "support")).alias("best")))
+    order = Window.partitionBy("basket_id").orderBy(F.desc("best"), "item")
+    return (offers.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select("basket_id", "rank", "item", "best.confidence", "best.support"))
+
+
+def recommendations(spark: SparkSession, data_dir: str, min_support: float = 0.01,
+                    min_confidence: float = 0.1) -> DataFrame:
+    """Three further goods for each basket from rules mined on all baskets."""
+    b = basket_items(spark, data_dir)
+    return recommended_items(b, association_rules_of(b, min_support, min_confidence))

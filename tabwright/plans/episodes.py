@@ -38,8 +38,9 @@ def discounted_returns_of(steps: DataFrame, gamma: float) -> DataFrame:
         c = chunk_length(gamma)
         lg = math.log(gamma) if gamma > 0 else 0.0
         s = s.withColumns({"chunk": F.floor(F.col("pos") / c), "rel": F.col("pos") % c})
-        w_after = (Window.partitionBy("episode_id", "chunk").orderBy("pos")
-                   .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        # from the last step backwards, so that each row adds to the sum before it
+        w_after = (Window.partitionBy("episode_id", "chunk").orderBy(F.desc("pos"))
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         # H[t]: discounted sum up to the end of t's chunk, weights relative to the chunk start
         h = s.withColumn("h", F.sum(F.col("reward") * F.exp(F.col("rel") * lg)).over(w_after)
                          * F.exp(-F.col("rel") * lg))

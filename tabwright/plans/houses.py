@@ -204,6 +204,61 @@ def _quality_sql() -> str:
 QUALITY_RECODE_SQL = _quality_sql()
 
 
+# Columns with a scale from 1 to 10, and the areas that features are multiplied with.
+TEN_POINT_COLUMNS = ["overall_qual", "overall_cond"]
+AREA_COLUMNS = ["lot_area", "total_bsmt_sf", "gr_liv_area", "garage_area"]
+
+
+def ordinal_columns(df: DataFrame) -> list[str]:
+    """String columns in whose values at least two words of the quality scale occur."""
+    names = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    seen = df.agg(*[sum(F.coalesce(F.max(F.col(c).contains(word).cast("int")), F.lit(0)) for word in QUALITY_SCALE).alias(c)
+                    for c in names]).first()
+    return [c for c in names if seen[c] >= 2]
+
+
+def ordinal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of the quality columns found by their values, how far each is on the poor or the good
+    side of the scale, and the products of all these with the house's areas."""
+    h = _houses(spark, data_dir)
+    found: dict[str, F.Column] = {}
+    for c in ordinal_columns(h):
+        code = F.when(F.col(c).isNull(), 0)
+        for word, value in QUALITY_SCALE.items():
+            code = code.when(F.col(c) == word, value)
+        found |= {f"{c}_num": code, f"{c}_poor": (code < 3).cast("int"), f"{c}_good": (code > 3).cast("int")}
+    for c in TEN_POINT_COLUMNS:
+        above = F.col(c) - 5
+        found |= {f"{c}_poor": F.when(above < 0, -above).when(above >= 0, 0), f"{c}_good": F.when(above > 0, above).when(above <= 0, 0)}
+    features = F.array(*[F.struct(F.lit(name).alias("name"), x.cast("double").alias("x")) for name, x in found.items()])
+    factors = F.array(F.struct(F.lit("").alias("of"), F.lit(1.0).alias("times")),
+                      *[F.struct(F.lit(f"{a}_x_").alias("of"), F.col(a).cast("double").alias("times")) for a in AREA_COLUMNS])
+    return (h.select("house_id", factors.alias("factors"), F.inline(features))
+            .select("house_id", "name", "x", F.inline("factors"))
+            .select("house_id", F.concat("of", "name").alias("feature"), (F.col("x") * F.col("times")).alias("value")))
+
+
+def _ordinal_sql() -> str:
+    strings = [spec.split()[0] for spec in SCHEMAS["houses"].split(",") if spec.split()[1] == "string"]
+    parts = []
+    for c in strings:
+        words = " + ".join(f"max(CASE WHEN contains({c}, '{w}') THEN 1 ELSE 0 END)" for w in QUALITY_SCALE)
+        code = f"CASE WHEN {c} IS NULL THEN 0 " + " ".join(f"WHEN {c} = '{w}' THEN {v}" for w, v in QUALITY_SCALE.items()) + " END"
+        for name, value in (("num", "q"), ("poor", "CASE WHEN q < 3 THEN 1 WHEN q >= 3 THEN 0 END"),
+                            ("good", "CASE WHEN q > 3 THEN 1 WHEN q <= 3 THEN 0 END")):
+            parts.append(f"SELECT house_id, '{c}_{name}' AS f, {value} AS v FROM (SELECT house_id, {code} AS q FROM houses) "
+                         f"WHERE (SELECT {words} FROM houses) >= 2")
+    for c in TEN_POINT_COLUMNS:
+        parts += [f"SELECT house_id, '{c}_poor', CASE WHEN {c} IS NOT NULL THEN greatest(5 - {c}, 0) END FROM houses",
+                  f"SELECT house_id, '{c}_good', CASE WHEN {c} IS NOT NULL THEN greatest({c} - 5, 0) END FROM houses"]
+    products = "".join(f"\nUNION ALL SELECT b.house_id, '{a}_x_' || f, CAST(v AS DOUBLE) * {a} FROM b JOIN houses h ON b.house_id = h.house_id"
+                       for a in AREA_COLUMNS)
+    return ("WITH b AS (" + "\nUNION ALL ".join(parts) + ")\nSELECT house_id, f AS feature, CAST(v AS DOUBLE) AS value FROM b" + products)
+
+
+ORDINAL_FEATURES_SQL = _ordinal_sql()
+
+
 def target_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhood to the median training price; unseen scoring neighbourhoods take the
     median code of the other scoring rows."""

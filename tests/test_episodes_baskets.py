@@ -115,3 +115,22 @@ def test_rules_brute_force(spark, small_dir):
     got = {(tuple(r["antecedent"]), r["consequent"]) for r in baskets.association_rules_of(
         baskets.basket_items(spark, small_dir), 0.05, 0.3).collect()}
     assert got == want and n > 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_recommendations_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = duck(data_dir).execute(f"SELECT basket_id, items FROM ({baskets.BASKET_ITEMS_SQL})").fetchall()
+    sets = _brute_sets([r[1] for r in rows], 0.03)
+    rules = [(set(s) - {x}, x, c / sets[tuple(i for i in s if i != x)], c / len(rows))
+             for s, c in sets.items() if len(s) > 1 for x in s]
+    want = set()
+    for basket_id, items in rows:
+        best = {}
+        for ante, x, confidence, support in rules:
+            if confidence > 0.1 and ante <= set(items) and x not in items:
+                best[x] = max(best.get(x, (0, 0)), (confidence, support))
+        order = sorted(best, key=lambda x: (-best[x][0], -best[x][1], x.encode()))
+        want |= {(basket_id, i, x, *best[x]) for i, x in enumerate(order[:3], start=1)}
+    got = {tuple(r) for r in baskets.recommendations(spark, data_dir, 0.03).collect()}
+    assert got == want

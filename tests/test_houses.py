@@ -14,6 +14,7 @@ CASES = [
     (houses.frontage_impute, houses.FRONTAGE_IMPUTE_SQL),
     (houses.stat_impute, houses.STAT_IMPUTE_SQL),
     (houses.quality_recode, houses.QUALITY_RECODE_SQL),
+    (houses.ordinal_features, houses.ORDINAL_FEATURES_SQL),
     (houses.target_median_encode, houses.TARGET_MEDIAN_ENCODE_SQL),
     (houses.category_encoding, houses.CATEGORY_ENCODING_SQL),
     (houses.feature_scaling, houses.FEATURE_SCALING_SQL),
