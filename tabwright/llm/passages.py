@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import documents, staged, words
+from tabwright.llm.common import documents, one_result, staged, words
 
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
 SEED_WORDS = 6
@@ -105,7 +105,19 @@ def chains(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def extended(x: list[int], y: list[int]) -> tuple[int, int, int]:
+def equal_start(x: np.ndarray, y: np.ndarray) -> int:
+    """Number of equal words before the first difference, compared in growing blocks."""
+    n, at, width = min(len(x), len(y)), 0, 64
+    while at < n:
+        stop = min(at + width, n)
+        differing = x[at:stop] != y[at:stop]
+        if differing.any():
+            return at + int(differing.argmax())
+        at, width = stop, 2 * width
+    return n
+
+
+def extended(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
     """How far two runs of words agree from their beginnings: words of each, and equal words.
 
     Where they differ, the smallest skip after which REJOIN words agree again is taken; without one
@@ -113,11 +125,12 @@ def extended(x: list[int], y: list[int]) -> tuple[int, int, int]:
     """
     i = j = equal = 0
     while True:
-        while i < len(x) and j < len(y) and x[i] == y[j]:
-            i, j, equal = i + 1, j + 1, equal + 1
+        same = equal_start(x[i:], y[j:])
+        i, j, equal = i + same, j + same, equal + same
+        a, b = x[i : i + MAX_SKIP + REJOIN].tolist(), y[j : j + MAX_SKIP + REJOIN].tolist()
         for skipped in range(1, 2 * MAX_SKIP + 1):
             steps = range(max(0, skipped - MAX_SKIP), min(skipped, MAX_SKIP) + 1)
-            ahead = [(u, skipped - u) for u in steps if i + u + REJOIN <= len(x) and x[i + u : i + u + REJOIN] == y[j + skipped - u : j + skipped - u + REJOIN]]
+            ahead = [(u, skipped - u) for u in steps if u + REJOIN <= len(a) and a[u : u + REJOIN] == b[skipped - u : skipped - u + REJOIN]]
             if ahead:
                 u, v = min(ahead, key=lambda s: abs(s[0] - s[1]))
                 i, j = i + u, j + v
@@ -126,23 +139,15 @@ def extended(x: list[int], y: list[int]) -> tuple[int, int, int]:
             return i, j, equal
 
 
-def aligned(x: list[int], y: list[int], at: int, other: int) -> tuple[int, int, int, int, int]:
+def aligned(x: np.ndarray, y: np.ndarray, at: int, other: int) -> tuple[int, int, int, int, int]:
     """Align two runs of words to both sides of a place where they agree: bounds in both, and equal words."""
     right, other_right, equal = extended(x[at:], y[other:])
     left, other_left, before = extended(x[:at][::-1], y[:other][::-1])
     return at - left, at + right, other - other_left, other + other_right, equal + before
 
 
-def shared_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``n_words`` of every passage that another document has too, with that document and place.
-
-    Each occurrence of a seed is matched with the first and the last document that have it, so a passage in a
-    third of all documents gives two matches per seed and document and never all pairs. Null and
-    short texts have no passages; a copy of a text shares all of it.
-    """
-    hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
-    rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
-    found = staged(seeds(rows), "seeds")
+def chained_seeds(found: DataFrame) -> DataFrame:
+    """Match every seed with the first and the last text that have it, and chain the matches of each two texts."""
     place = F.struct("row", "at")
     shared = found.groupBy("seed").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.row < high.row")
     matches = (
@@ -158,31 +163,46 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
 
     enough = matches.withColumn("n", F.count("*").over(Window.partitionBy("row", "other"))).filter("n > 1").drop("n")
-    spans = enough.groupBy("row", "other").applyInArrow(
+    return enough.groupBy("row", "other").applyInArrow(
         chained, "row bigint, other bigint, start int, stop int, other_start int, other_stop int")
-    spans = staged(spans.withColumn("id", F.monotonically_increasing_id()), "chains")
 
-    def cut(of: str, start: str, stop: str) -> DataFrame:
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``n_words`` of every passage that another document has too, with that document and place.
+
+    Each occurrence of a seed is matched with the first and the last document that have it, so a passage in a
+    third of all documents gives two matches per seed and document and never all pairs. Null and
+    short texts have no passages; a copy of a text shares all of it.
+    """
+    hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
+    rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
+    with one_result(docs.sparkSession):
+        spans = staged(chained_seeds(staged(seeds(rows), "seeds")), "chains")
+
+    def cut(spans: DataFrame, of: str, start: str, stop: str, mark: str) -> DataFrame:
+        """Add the words of one text from MARGIN before a chain to MARGIN after it."""
         low = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        sides = spans.select("id", F.col(of).alias("row"), low.alias("low"), (F.col(stop) + MARGIN).alias("high"), (F.col(start) - low).alias("lead"))
-        return sides.join(rows, "row").select("id", "doc_id", "low", "lead", F.slice("hashes", F.col("low") + 1, F.col("high") - F.col("low")).alias("part"))
+        part = F.slice("hashes", low + 1, F.col(stop) + MARGIN - low)
+        found = spans.withColumnRenamed(of, "row").join(rows, "row")
+        found = found.withColumns({f"{mark}_id": F.col("doc_id"), f"{mark}_low": low, f"{mark}_lead": F.col(start) - low, f"{mark}_part": part})
+        return found.drop("row", "doc_id", "hashes", start, stop)
 
-    one, two = cut("row", "start", "stop"), cut("other", "other_start", "other_stop")
-    pairs = one.join(two.select("id", F.col("doc_id").alias("other_id"), F.col("low").alias("other_low"), F.col("lead").alias("other_lead"), F.col("part").alias("other_part")), "id")
+    pairs = cut(cut(spans, "row", "start", "stop", "one"), "other", "other_start", "other_stop", "two")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, out = [], []
             for i in range(batch.num_rows):
-                x, y, at, other = (batch.column(c)[i].as_py() for c in ("part", "other_part", "lead", "other_lead"))
+                x, y = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("one_part", "two_part"))
+                at, other = batch.column("one_lead")[i].as_py(), batch.column("two_lead")[i].as_py()
                 a, b, c, d, equal = aligned(x, y, at, other)
                 if min(b - a, d - c) >= MIN_WORDS and equal >= MIN_AGREEING * max(b - a, d - c):
                     kept.append(i)
-                    out.append((batch.column("low")[i].as_py() + a, b - a, batch.column("other_low")[i].as_py() + c, equal))
+                    out.append((batch.column("one_low")[i].as_py() + a, b - a, batch.column("two_low")[i].as_py() + c, equal))
             kept = pa.array(kept, pa.int64())
             columns = [pa.array([o[j] for o in out], pa.int64()) for j in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(kept), columns[0], columns[1], batch.column("other_id").take(kept), columns[2], columns[3]],
+            yield pa.RecordBatch.from_arrays([batch.column("one_id").take(kept), columns[0], columns[1], batch.column("two_id").take(kept), columns[2], columns[3]],
                                              ["doc_id", "start", "n_words", "other_id", "other_start", "equal_words"])
 
     return pairs.mapInArrow(align, f"doc_id {kind}, start bigint, n_words bigint, other_id {kind}, other_start bigint, equal_words bigint")
