@@ -76,20 +76,27 @@ def adf_test(values: np.ndarray, max_lag: int | None = None) -> dict:
     return out
 
 
-def _arma_hr(d: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen ARMA(p, q) estimate (no constant): coefficients, residuals, sigma^2."""
+def _long_residuals(d: np.ndarray, p: int, q: int) -> tuple[int, np.ndarray]:
+    """Length of the long autoregression for orders up to (p, q), and its residuals (0 before it starts)."""
     n = len(d)
-    if q > 0:
-        m = min(max(p + q + 4, int(math.log(n) ** 2)), n // 3)
-        if m < 1:
+    m = min(max(p + q + 4, int(math.log(n) ** 2)), n // 3) if q > 0 else 0
+    if m < 1:
+        return 0, np.zeros(n)
+    _, e = _ols(np.column_stack([d[m - i:n - i] for i in range(1, m + 1)]), d[m:])
+    return m, np.concatenate([np.zeros(m), e])
+
+
+def _arma_hr(d: np.ndarray, p: int, q: int, start: int | None = None, e: np.ndarray | None = None):
+    """Hannan-Rissanen ARMA(p, q) estimate (no constant): coefficients, residuals, sigma^2.
+
+    ``start`` and ``e`` fix the first row and the long autoregression's residuals, so that fits
+    of several orders use the same rows and can be compared."""
+    n = len(d)
+    if e is None:
+        m, e = _long_residuals(d, p, q)
+        if q > 0 and m < 1:
             return None
-        x = np.column_stack([d[m - i:n - i] for i in range(1, m + 1)])
-        _, e_long = _ols(x, d[m:])
-        e = np.concatenate([np.zeros(m), e_long])
-    else:
-        e = np.zeros(n)
-    start = max(p, q) + (max(p + q + 4, int(math.log(n) ** 2)) if q > 0 else 0)
-    start = min(start, n - 1)
+        start = max(p, q) + m
     rows = n - start
     if rows <= p + q + 1:
         return None
@@ -101,10 +108,11 @@ def _arma_hr(d: np.ndarray, p: int, q: int):
     phi, theta = beta[:p], beta[p:]
     # residuals of the fitted model by the ARMA recursion from zero start values
     res = np.zeros(n)
+    past = np.concatenate([np.zeros(p), d])
+    known = d - sum((phi[i] * past[p - 1 - i:p - 1 - i + n] for i in range(p)), np.zeros(n))
     for t in range(n):
-        ar = sum(phi[i] * d[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * res[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        res[t] = d[t] - ar - ma
+        back = min(q, t)
+        res[t] = known[t] - theta[:back] @ res[t - back:t][::-1]
     used = res[start:]
     return phi, theta, used, float(used @ used / len(used))
 
@@ -169,24 +177,36 @@ def stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
               "crit_10 double, stationary boolean")
 
 
-def arima_order(spark: SparkSession, data_dir: str, max_order: int = 3) -> DataFrame:
-    """Lowest-BIC (p, q) of ARIMA(p, 1, q) up to min(max_order, n / 10); failed fits skipped."""
+def best_order(values: np.ndarray) -> tuple[float, int, int] | None:
+    """Lowest BIC and its (p, q) of ARIMA(p, 1, q), both orders up to a tenth of the series' length.
+
+    All orders are fitted on the rows that the largest one leaves; fits that fail are skipped."""
+    d = np.diff(np.asarray(values, dtype=float))
+    if np.allclose(d, 0):
+        return None
+    largest = len(values) // 10
+    m, e = _long_residuals(d, largest, largest)
+    start = largest + m
+    best = None
+    for p in range(largest + 1):
+        for q in range(largest + 1):
+            with np.errstate(over="ignore", invalid="ignore"):  # a fit that is not invertible runs off
+                fit = _arma_hr(d, p, q, start, e)
+            if fit is None or not np.isfinite(fit[3]) or fit[3] <= 0:
+                continue
+            rows = len(fit[2])
+            bic = rows * math.log(fit[3]) + (p + q + 1) * math.log(rows)
+            if best is None or bic < best[0]:
+                best = (bic, p, q)
+    return best
+
+
+def arima_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-BIC order of ARIMA(p, 1, q) for every complete series of at least 30 days."""
     vals = _filled_complete(spark, data_dir, 30)
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("obs_date")
-        d = np.diff(pdf["value"].to_numpy(dtype=float))
-        cap = min(max_order, len(pdf) // 10)
-        best = None
-        for p in range(cap + 1):
-            for q in range(cap + 1):
-                fit = _arma_hr(d, p, q) if not np.allclose(d, 0) else None
-                if fit is None or not np.isfinite(fit[3]) or fit[3] <= 0:
-                    continue
-                m = len(fit[2])
-                bic = m * math.log(fit[3]) + (p + q + 1) * math.log(m)
-                if best is None or bic < best[0]:
-                    best = (bic, p, q)
+        best = best_order(pdf.sort_values("obs_date")["value"].to_numpy(dtype=float))
         rows = [] if best is None else [{"series_id": int(pdf["series_id"].iloc[0]), "p": best[1], "d": 1,
                                          "q": best[2], "bic": best[0]}]
         return pd.DataFrame(rows, columns=["series_id", "p", "d", "q", "bic"])
