@@ -76,8 +76,8 @@ class PrefixMax:
         return found
 
 
-def chains(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Chain matches (a[i], b[i]) that rise in both texts; first and last place of each chain in both.
+def chains(a: list[int], b: list[int]) -> list[list[tuple[int, int]]]:
+    """Chain matches (a[i], b[i]) that rise in both texts.
 
     A match is worth its words, a step costs GAP_COST for each word in either text. That cost
     splits into a part for each end of the step, so the best match before another is a prefix maximum.
@@ -97,11 +97,12 @@ def chains(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     for end in sorted(order, key=lambda i: (-score[i], a[i])):
         if end in used:
             continue
-        first = i = end
+        chain, i = [], end
         while i >= 0 and i not in used:
             used.add(i)
-            first, i = i, before[i]
-        found.append((a[first], a[end] + SEED_WORDS, b[first], b[end] + SEED_WORDS))
+            chain.append((a[i], b[i]))
+            i = before[i]
+        found.append(chain[::-1])
     return found
 
 
@@ -117,16 +118,19 @@ def equal_start(x: np.ndarray, y: np.ndarray) -> int:
     return n
 
 
-def extended(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
-    """How far two runs of words agree from their beginnings: words of each, and equal words.
+def extended(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Follow two runs of words from their beginnings: place in each and length of every run of equal words.
 
     Where they differ, the smallest skip after which REJOIN words agree again is taken; without one
-    of at most MAX_SKIP words in either text the passage ends.
+    of at most MAX_SKIP words in either text the alignment ends.
     """
-    i = j = equal = 0
+    i = j = 0
+    runs = []
     while True:
         same = equal_start(x[i:], y[j:])
-        i, j, equal = i + same, j + same, equal + same
+        if same:
+            runs.append((i, j, same))
+        i, j = i + same, j + same
         a, b = x[i : i + MAX_SKIP + REJOIN].tolist(), y[j : j + MAX_SKIP + REJOIN].tolist()
         for skipped in range(1, 2 * MAX_SKIP + 1):
             steps = range(max(0, skipped - MAX_SKIP), min(skipped, MAX_SKIP) + 1)
@@ -136,14 +140,50 @@ def extended(x: np.ndarray, y: np.ndarray) -> tuple[int, int, int]:
                 i, j = i + u, j + v
                 break
         else:
-            return i, j, equal
+            return runs
 
 
-def aligned(x: np.ndarray, y: np.ndarray, at: int, other: int) -> tuple[int, int, int, int, int]:
-    """Align two runs of words to both sides of a place where they agree: bounds in both, and equal words."""
-    right, other_right, equal = extended(x[at:], y[other:])
-    left, other_left, before = extended(x[:at][::-1], y[:other][::-1])
-    return at - left, at + right, other - other_left, other + other_right, equal + before
+def surplus(runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Up to the end of each run: words in the longer text, and equal words beyond the share that has to agree."""
+    i, j, n = np.array([(0, 0, 0), *runs]).T
+    length = np.maximum(i, j) + n
+    return length, np.cumsum(n) - MIN_AGREEING * length + 1e-6
+
+
+def aligned(x: np.ndarray, y: np.ndarray, at: int, other: int) -> np.ndarray:
+    """Align two texts to both sides of a place where they agree: the runs of equal words (place in each,
+    length) of the longest stretch around that place in which enough words agree."""
+    right = extended(x[at:], y[other:])
+    left = extended(x[:at][::-1], y[:other][::-1])
+    runs = np.array([(at - i - n, other - j - n, n) for i, j, n in left[::-1]] + [(at + i, other + j, n) for i, j, n in right]).reshape(-1, 3)
+    if not right or runs[:, 2].sum() >= MIN_AGREEING * (runs[-1] + runs[-1, 2] - runs[0])[:2].max():
+        return runs
+    (before, spare), (after, more) = surplus(left), surplus(right)
+    furthest = np.maximum.accumulate(more[::-1])[::-1]
+    stop = np.searchsorted(-furthest, spare, side="right") - 1
+    first = int(np.where(stop > 0, before + after[stop], -1).argmax())
+    return runs[len(left) - first : len(left) + stop[first]]
+
+
+def stretches(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Bounds in both texts, and equal words, of the shared passages around the given places where they agree.
+
+    Each place that no alignment has passed through yet begins another one.
+    """
+    left, found = np.ones(len(at), bool), []
+    while left.any():
+        k = int(left.argmax())
+        left[k] = False
+        runs = aligned(x, y, int(at[k]), int(other[k]))
+        if not len(runs):
+            continue
+        i = np.maximum(np.searchsorted(runs[:, 0], at, side="right") - 1, 0)
+        left &= (at < runs[i, 0]) | (at >= runs[i, 0] + runs[i, 2]) | (at - other != runs[i, 0] - runs[i, 1])
+        (a, c, _), (b, d, n) = runs[0].tolist(), runs[-1].tolist()
+        b, d = b + n, d + n
+        if min(b - a, d - c) >= MIN_WORDS and not any(f[0] <= a and b <= f[1] and f[2] <= c and d <= f[3] for f in found):
+            found.append((a, b, c, d, int(runs[:, 2].sum())))
+    return found
 
 
 def chained_seeds(found: DataFrame) -> DataFrame:
@@ -157,14 +197,13 @@ def chained_seeds(found: DataFrame) -> DataFrame:
     )
 
     def chained(table: pa.Table) -> pa.Table:
-        runs = [c for c in chains(table.column("at").to_pylist(), table.column("other_at").to_pylist()) if c[1] - c[0] + 2 * MARGIN >= MIN_WORDS]
-        names = ["start", "stop", "other_start", "other_stop"]
-        columns = {n: pa.array([c[i] for c in runs], pa.int32()) for i, n in enumerate(names)}
+        runs = chains(table.column("at").to_pylist(), table.column("other_at").to_pylist())
+        columns = {n: pa.array([[m[i] for m in c] for c in runs], pa.list_(pa.int32())) for i, n in enumerate(["at", "other_at"])}
         return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
 
     enough = matches.withColumn("n", F.count("*").over(Window.partitionBy("row", "other"))).filter("n > 1").drop("n")
     return enough.groupBy("row", "other").applyInArrow(
-        chained, "row bigint, other bigint, start int, stop int, other_start int, other_stop int")
+        chained, "row bigint, other bigint, at array<int>, other_at array<int>")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -179,27 +218,25 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     with one_result(docs.sparkSession):
         spans = staged(chained_seeds(staged(seeds(rows), "seeds")), "chains")
 
-    def cut(spans: DataFrame, of: str, start: str, stop: str, mark: str) -> DataFrame:
-        """Add the words of one text from MARGIN before a chain to MARGIN after it."""
-        low = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        part = F.slice("hashes", low + 1, F.col(stop) + MARGIN - low)
+    def cut(spans: DataFrame, of: str, at: str, mark: str) -> DataFrame:
+        """Add the words of one text from MARGIN before the matches to MARGIN after them."""
+        low = F.greatest(F.array_min(at) - MARGIN, F.lit(0))
+        part = F.slice("hashes", low + 1, F.array_max(at) + SEED_WORDS + MARGIN - low)
         found = spans.withColumnRenamed(of, "row").join(rows, "row")
-        found = found.withColumns({f"{mark}_id": F.col("doc_id"), f"{mark}_low": low, f"{mark}_lead": F.col(start) - low, f"{mark}_part": part})
-        return found.drop("row", "doc_id", "hashes", start, stop)
+        return found.withColumns({f"{mark}_id": F.col("doc_id"), f"{mark}_low": low, f"{mark}_part": part}).drop("row", "doc_id", "hashes")
 
-    pairs = cut(cut(spans, "row", "start", "stop", "one"), "other", "other_start", "other_stop", "two")
+    pairs = cut(cut(spans, "row", "at", "one"), "other", "other_at", "two")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, out = [], []
             for i in range(batch.num_rows):
-                x, y = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("one_part", "two_part"))
-                at, other = batch.column("one_lead")[i].as_py(), batch.column("two_lead")[i].as_py()
-                a, b, c, d, equal = aligned(x, y, at, other)
-                if min(b - a, d - c) >= MIN_WORDS and equal >= MIN_AGREEING * max(b - a, d - c):
+                x, y, at, other = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("one_part", "two_part", "at", "other_at"))
+                low, other_low = batch.column("one_low")[i].as_py(), batch.column("two_low")[i].as_py()
+                for a, b, c, _, equal in stretches(x, y, at - low, other - other_low):
                     kept.append(i)
-                    out.append((batch.column("one_low")[i].as_py() + a, b - a, batch.column("two_low")[i].as_py() + c, equal))
+                    out.append((low + a, b - a, other_low + c, equal))
             kept = pa.array(kept, pa.int64())
             columns = [pa.array([o[j] for o in out], pa.int64()) for j in range(4)]
             yield pa.RecordBatch.from_arrays([batch.column("one_id").take(kept), columns[0], columns[1], batch.column("two_id").take(kept), columns[2], columns[3]],

@@ -80,3 +80,16 @@ def test_shared_passages_are_found_with_their_places(spark):
     assert {r["doc_id"] for r in found} == {1, 2, 3}
     starts = {1: 100, 2: 9, 3: 0}
     assert all(abs(r["start"] - starts[r["doc_id"]]) <= 1 and abs(r["n_words"] - 70) <= 1 for r in found)
+
+
+def found_in(spark, rows):
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    return {(r["doc_id"], r["start"], r["n_words"], r["other_id"]) for r in passages.shared_passages(docs).collect()}
+
+
+def test_passages_go_on_behind_a_changed_part(spark):
+    random.seed(12)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    short, long, longer = fresh(30), fresh(200), fresh(90)
+    rows = [(i, short + fresh(12) + long + fresh(12) + longer) for i in (1, 2)]
+    assert found_in(spark, rows) == {(i, *place, 3 - i) for i in (1, 2) for place in ((42, 200), (254, 90))}
