@@ -1,12 +1,10 @@
 """Passages that documents share, word for word or with small changes.
 
-Runs of words that two documents share (seeds) are chained where they follow each other in the same order in both,
-and the words between the ends of a chain are aligned.
+Where two documents share a few words in a row (a seed), they are aligned to both sides of it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +17,7 @@ from tabwright.llm.common import documents, one_result, staged, words
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
 SEED_WORDS = 6
 SPACING = 20
-#: A step between seeds costs this much for each word that it skips in either text.
-GAP_COST = 0.05
-#: Largest step of a chain, in words.
+#: Matches of two texts that are further apart, in words, are looked at separately.
 MAX_GAP = 60
 #: Shared passages have at least so many words, and so large a share of them agrees.
 MIN_WORDS = 50
@@ -57,53 +53,20 @@ def seeds(rows: DataFrame) -> DataFrame:
     return rows.select("row", "hashes").mapInArrow(run, "seed bigint, row bigint, at int")
 
 
-class PrefixMax:
-    """Fenwick tree: the best value so far at or below a place."""
-
-    def __init__(self, size: int):
-        self.best = [(-math.inf, -1)] * (size + 1)
-
-    def add(self, place: int, value: tuple[float, int]) -> None:
-        while place < len(self.best):
-            self.best[place] = max(self.best[place], value)
-            place += place & -place
-
-    def upto(self, place: int) -> tuple[float, int]:
-        found = (-math.inf, -1)
-        while place:
-            found = max(found, self.best[place])
-            place &= place - 1
-        return found
-
-
-def chains(a: list[int], b: list[int]) -> list[list[tuple[int, int]]]:
-    """Chain matches (a[i], b[i]) that rise in both texts.
-
-    A match is worth its words, a step costs GAP_COST for each word in either text. That cost
-    splits into a part for each end of the step, so the best match before another is a prefix maximum.
-    """
-    order = sorted(range(len(a)), key=lambda i: (a[i], -b[i]))
-    rank = {y: i + 1 for i, y in enumerate(sorted(set(b)))}
-    tree, score, before = PrefixMax(len(rank)), {}, {}
-    for i in order:
-        past, j = tree.upto(rank[b[i]] - 1)
-        gain = past - GAP_COST * (a[i] + b[i])
-        joined = j >= 0 and gain > 0 and a[i] - a[j] <= MAX_GAP and b[i] - b[j] <= MAX_GAP
-        score[i] = SEED_WORDS + (gain if joined else 0.0)
-        before[i] = j if joined else -1
-        tree.add(rank[b[i]], (score[i] + GAP_COST * (a[i] + b[i]), i))
-    used: set[int] = set()
-    found = []
-    for end in sorted(order, key=lambda i: (-score[i], a[i])):
-        if end in used:
-            continue
-        chain, i = [], end
-        while i >= 0 and i not in used:
-            used.add(i)
-            chain.append((a[i], b[i]))
-            i = before[i]
-        found.append(chain[::-1])
-    return found
+def clusters(at: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
+    """Indices of the matches (at[i], other[i]) of two texts, cut apart where neighbours are more than MAX_GAP away in either."""
+    whole, done = [np.lexsort((other, at))], []
+    while whole:
+        part = whole.pop()
+        for places in (at, other):
+            part = part[np.argsort(places[part], kind="stable")]
+            cuts = np.flatnonzero(np.diff(places[part]) > MAX_GAP) + 1
+            if len(cuts):
+                whole += np.split(part, cuts)
+                break
+        else:
+            done.append(part[np.lexsort((other[part], at[part]))])
+    return done
 
 
 def equal_start(x: np.ndarray, y: np.ndarray) -> int:
@@ -186,8 +149,8 @@ def stretches(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -
     return found
 
 
-def chained_seeds(found: DataFrame) -> DataFrame:
-    """Match every seed with the first and the last text that have it, and chain the matches of each two texts."""
+def clustered_seeds(found: DataFrame) -> DataFrame:
+    """Match every seed with the first and the last text that have it, and cluster the matches of each two texts."""
     place = F.struct("row", "at")
     shared = found.groupBy("seed").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.row < high.row")
     matches = (
@@ -196,14 +159,15 @@ def chained_seeds(found: DataFrame) -> DataFrame:
         .filter("row <> other.row").select("row", "at", F.col("other.row").alias("other"), F.col("other.at").alias("other_at"))
     )
 
-    def chained(table: pa.Table) -> pa.Table:
-        runs = chains(table.column("at").to_pylist(), table.column("other_at").to_pylist())
-        columns = {n: pa.array([[m[i] for m in c] for c in runs], pa.list_(pa.int32())) for i, n in enumerate(["at", "other_at"])}
+    def clustered(table: pa.Table) -> pa.Table:
+        places = {n: table.column(n).to_numpy() for n in ("at", "other_at")}
+        runs = clusters(*places.values())
+        columns = {n: pa.array([p[c] for c in runs], pa.list_(pa.int32())) for n, p in places.items()}
         return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
 
     enough = matches.withColumn("n", F.count("*").over(Window.partitionBy("row", "other"))).filter("n > 1").drop("n")
     return enough.groupBy("row", "other").applyInArrow(
-        chained, "row bigint, other bigint, at array<int>, other_at array<int>")
+        clustered, "row bigint, other bigint, at array<int>, other_at array<int>")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -216,7 +180,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
     with one_result(docs.sparkSession):
-        spans = staged(chained_seeds(staged(seeds(rows), "seeds")), "chains")
+        spans = staged(clustered_seeds(staged(seeds(rows), "seeds")), "clusters")
 
     def cut(spans: DataFrame, of: str, at: str, mark: str) -> DataFrame:
         """Add the words of one text from MARGIN before the matches to MARGIN after them."""

@@ -93,3 +93,11 @@ def test_passages_go_on_behind_a_changed_part(spark):
     short, long, longer = fresh(30), fresh(200), fresh(90)
     rows = [(i, short + fresh(12) + long + fresh(12) + longer) for i in (1, 2)]
     assert found_in(spark, rows) == {(i, *place, 3 - i) for i in (1, 2) for place in ((42, 200), (254, 90))}
+
+
+def test_a_long_passage_does_not_hide_a_later_one(spark):
+    random.seed(13)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    first, second = fresh(100), fresh(300)
+    rows = [(i, first + fresh(100) + second) for i in (1, 2)]
+    assert found_in(spark, rows) == {(i, *place, 3 - i) for i in (1, 2) for place in ((0, 100), (200, 300))}
