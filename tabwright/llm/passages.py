@@ -5,11 +5,11 @@ Where two documents share a few words in a row (a seed), they are aligned to bot
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.common import documents, one_result, staged, words
@@ -17,6 +17,9 @@ from tabwright.llm.common import documents, one_result, staged, words
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
 SEED_WORDS = 6
 SPACING = 20
+#: Seeds with at most so many places are matched between all of them; others are frequent, and marked by their last bits.
+FEW = 16
+FREQUENT_BITS = 22
 #: Matches of two texts that are further apart, in words, are looked at separately.
 MAX_GAP = 60
 #: Shared passages have at least so many words, and so large a share of them agrees.
@@ -25,34 +28,83 @@ MIN_AGREEING = 0.8
 #: An alignment skips at most so many words at once, and goes on where so many agree again.
 MAX_SKIP = 8
 REJOIN = 3
-#: Words beside a chain that are aligned too.
-MARGIN = SPACING + SEED_WORDS
+#: Words beside the matches that are aligned too: a passage has no longer part without a match.
+MARGIN = MIN_WORDS + SPACING + SEED_WORDS
 
 
-def seeds(rows: DataFrame) -> DataFrame:
-    """``seed``, ``row`` and ``at`` (first word) of the seeds that have the smallest hash among SPACING neighbours."""
+def mixed(parts: list[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash of the numbers that stand at the same place of each part, in their order."""
+    value = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        value = (value ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(29)
+    return value
+
+
+def text_seeds(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the seeds that have the smallest hash among SPACING neighbours."""
+    n = len(h) - SEED_WORDS + 1
+    if n < 1:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    every = mixed([h[j : n + j] for j in range(SEED_WORDS)])
+    windows = np.lib.stride_tricks.sliding_window_view(every, min(SPACING, n))
+    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return every[at], at
+
+
+def keyed(rows: DataFrame, keys: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``seed``, ``row`` and ``at`` (a word) of the keys that a function finds in the word hashes of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                h = batch.column("hashes")[i].values
-                h = h.to_numpy(zero_copy_only=False).astype(np.int64) if h is not None else np.empty(0, np.int64)
-                if len(h) < SEED_WORDS:
-                    continue
-                mixed = np.zeros(len(h) - SEED_WORDS + 1, np.uint64)
-                for j in range(SEED_WORDS):
-                    mixed = (mixed ^ h[j : len(h) - SEED_WORDS + 1 + j].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                    mixed ^= mixed >> np.uint64(29)
-                width = min(SPACING, len(mixed))
-                windows = np.lib.stride_tricks.sliding_window_view(mixed, width)
-                at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mixed[at].view(np.int64)), pa.array(np.full(len(at), batch.column("row")[i].as_py())), pa.array(at.astype(np.int32))],
-                    ["seed", "row", "at"])
+            ends = batch.column("hashes").value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum()
+            words_of = np.split(batch.column("hashes").flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), ends[:-1])
+            found = [keys(h) for h in words_of]
+            row = np.repeat(batch.column("row").to_numpy(), [len(at) for _, at in found])
+            if len(row):
+                seed, at = (np.concatenate(part) for part in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(row), pa.array(at.astype(np.int32))], ["seed", "row", "at"])
 
     return rows.select("row", "hashes").mapInArrow(run, "seed bigint, row bigint, at int")
 
 
+def long_keys(frequent: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Keys that span a passage, for the parts of a text where all seeds are frequent.
+
+    ``frequent`` marks the last FREQUENT_BITS bits of frequent seeds; a rare seed marked by chance only adds keys.
+    A key is MIN_WORDS words in a row, for passages word for word, or two seeds that lie
+    at least MIN_WORDS / 2 words apart in so many words, for changed ones. The seeds near the ends of a
+    passage depend on the words around it, so only those further inside have to be frequent.
+    """
+    inner = SPACING - 1, MIN_WORDS - SEED_WORDS - SPACING + 2
+
+    def keys(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seed, at = text_seeds(h)
+        often = frequent[seed & np.uint64(len(frequent) - 1)]
+        if not often.any():
+            return seed[:0], at[:0]
+        seen, places = [], []
+        if len(h) >= MIN_WORDS:
+            rare = np.zeros(len(h) + 1, np.int64)
+            rare[at[~often] + 1] = 1
+            rare = rare.cumsum()
+            start = np.arange(len(h) - MIN_WORDS + 1)
+            start = start[rare[start + inner[1]] == rare[start + inner[0]]]
+            seen.append(mixed([h[start + j] for j in range(MIN_WORDS)]))
+            places.append(start)
+        seed, at = seed[often], at[often]
+        for step in range(1, MIN_WORDS):
+            apart = at[step:] - at[:-step]
+            if not (apart <= MIN_WORDS - SEED_WORDS).any():
+                break
+            fits = np.flatnonzero((apart >= MIN_WORDS // 2) & (apart <= MIN_WORDS - SEED_WORDS))
+            seen.append(mixed([seed[fits], seed[fits + step]]))
+            places.append(at[fits])
+        return np.concatenate([seed[:0], *seen]), np.concatenate([at[:0], *places])
+
+    return keys
+
+
 def clusters(at: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """Indices of the matches (at[i], other[i]) of two texts, cut apart where neighbours are more than MAX_GAP away in either."""
     whole, done = [np.lexsort((other, at))], []
@@ -149,15 +201,35 @@ def stretches(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -
     return found
 
 
-def clustered_seeds(found: DataFrame) -> DataFrame:
-    """Match every seed with the first and the last text that have it, and cluster the matches of each two texts."""
+def matches(rows: DataFrame) -> DataFrame:
+    """Places ``at`` in text ``row`` and ``other_at`` in a later text ``other`` from which they may share a passage.
+
+    A seed with at most FEW places is matched between all of them. Elsewhere keys that span a whole passage are
+    matched, each place with the first text that has the key: any text that has it has the passage. So
+    a passage in a third of all texts gives a few matches in each and never all pairs.
+    """
+    found = staged(keyed(rows, text_seeds), "seeds")
+    held = found.groupBy("seed").agg(F.count("*").alias("places"), F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
+    held = staged(held.select("seed", "places"), "shared-seeds")
     place = F.struct("row", "at")
-    shared = found.groupBy("seed").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.row < high.row")
-    matches = (
-        found.join(shared, "seed")
-        .select("row", "at", F.explode(F.array("low", "high")).alias("other"))
-        .filter("row <> other.row").select("row", "at", F.col("other.row").alias("other"), F.col("other.at").alias("other_at"))
-    )
+    few = found.join(held.filter(F.col("places") <= FEW), "seed").groupBy("seed").agg(F.collect_list(place).alias("all"))
+    few = few.select(F.explode("all").alias("one"), "all").select("one", F.explode("all").alias("two"))
+
+    marks = held.filter(F.col("places") > FEW).select(F.col("seed").bitwiseAND((1 << FREQUENT_BITS) - 1).alias("mark")).distinct().toArrow()
+    frequent = np.zeros(1 << FREQUENT_BITS, bool)
+    frequent[marks.column("mark").to_numpy()] = True
+    if marks.num_rows:
+        spans = staged(keyed(rows, long_keys(frequent)), "long-keys")
+        ends = spans.groupBy("seed").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.row < high.row")
+        spans = spans.join(ends, "seed").withColumn("place", place)
+        first = F.col("low.row") == F.col("row")
+        many = spans.select(F.when(first, F.col("place")).otherwise(F.col("low")).alias("one"), F.when(first, F.col("high")).otherwise(F.col("place")).alias("two"))
+        few = few.unionAll(many)
+    return few.filter("one.row < two.row").select("one.row", "one.at", F.col("two.row").alias("other"), F.col("two.at").alias("other_at"))
+
+
+def clustered_matches(found: DataFrame) -> DataFrame:
+    """Gather the matches of each two texts and cut them apart at gaps."""
 
     def clustered(table: pa.Table) -> pa.Table:
         places = {n: table.column(n).to_numpy() for n in ("at", "other_at")}
@@ -165,22 +237,19 @@ def clustered_seeds(found: DataFrame) -> DataFrame:
         columns = {n: pa.array([p[c] for c in runs], pa.list_(pa.int32())) for n, p in places.items()}
         return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
 
-    enough = matches.withColumn("n", F.count("*").over(Window.partitionBy("row", "other"))).filter("n > 1").drop("n")
-    return enough.groupBy("row", "other").applyInArrow(
-        clustered, "row bigint, other bigint, at array<int>, other_at array<int>")
+    return found.groupBy("row", "other").applyInArrow(clustered, "row bigint, other bigint, at array<int>, other_at array<int>")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``n_words`` of every passage that another document has too, with that document and place.
 
-    Each occurrence of a seed is matched with the first and the last document that have it, so a passage in a
-    third of all documents gives two matches per seed and document and never all pairs. Null and
-    short texts have no passages; a copy of a text shares all of it.
+    A passage that many documents have is given with some of them, and each two documents are given from both sides.
+    Null and short texts have no passages; a copy of a text shares all of it.
     """
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
     with one_result(docs.sparkSession):
-        spans = staged(clustered_seeds(staged(seeds(rows), "seeds")), "clusters")
+        spans = staged(clustered_matches(matches(rows)), "clusters")
 
     def cut(spans: DataFrame, of: str, at: str, mark: str) -> DataFrame:
         """Add the words of one text from MARGIN before the matches to MARGIN after them."""
@@ -198,13 +267,14 @@ def shared_passages(docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 x, y, at, other = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("one_part", "two_part", "at", "other_at"))
                 low, other_low = batch.column("one_low")[i].as_py(), batch.column("two_low")[i].as_py()
-                for a, b, c, _, equal in stretches(x, y, at - low, other - other_low):
+                for a, b, c, d, equal in stretches(x, y, at - low, other - other_low):
                     kept.append(i)
-                    out.append((low + a, b - a, other_low + c, equal))
-            kept = pa.array(kept, pa.int64())
-            columns = [pa.array([o[j] for o in out], pa.int64()) for j in range(4)]
-            yield pa.RecordBatch.from_arrays([batch.column("one_id").take(kept), columns[0], columns[1], batch.column("two_id").take(kept), columns[2], columns[3]],
-                                             ["doc_id", "start", "n_words", "other_id", "other_start", "equal_words"])
+                    out.append((low + a, b - a, other_low + c, d - c, equal))
+            one, two = (batch.column(c).take(pa.array(kept, pa.int64())) for c in ("one_id", "two_id"))
+            start, n_words, other_start, other_words, equal = (pa.array([o[j] for o in out], pa.int64()) for j in range(5))
+            names = ["doc_id", "start", "n_words", "other_id", "other_start", "equal_words"]
+            yield pa.RecordBatch.from_arrays([one, start, n_words, two, other_start, equal], names)
+            yield pa.RecordBatch.from_arrays([two, other_start, other_words, one, start, equal], names)
 
     return pairs.mapInArrow(align, f"doc_id {kind}, start bigint, n_words bigint, other_id {kind}, other_start bigint, equal_words bigint")
 

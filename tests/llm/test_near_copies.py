@@ -101,3 +101,13 @@ def test_a_long_passage_does_not_hide_a_later_one(spark):
     first, second = fresh(100), fresh(300)
     rows = [(i, first + fresh(100) + second) for i in (1, 2)]
     assert found_in(spark, rows) == {(i, *place, 3 - i) for i in (1, 2) for place in ((0, 100), (200, 300))}
+
+
+def test_partners_share_the_whole_passage_and_not_its_halves(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FEW", 3)
+    random.seed(14)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    one, two = fresh(30), fresh(30)
+    halves = {1: one, 2: two, 98: one, 99: two}
+    rows = [(i, fresh(40) + halves.get(i, one + two) + fresh(40)) for i in (1, 2, 50, 60, 98, 99)]
+    assert found_in(spark, rows) == {(50, 40, 60, 60), (60, 40, 60, 50)}
