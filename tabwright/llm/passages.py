@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tabwright.llm.common import documents, one_result, staged, words
 
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
-SEED_WORDS = 6
-SPACING = 20
+SEED_WORDS = 5
+SPACING = 8
 #: Seeds with at most so many places are matched between all of them; others are frequent, and marked by their last bits.
 FEW = 16
 FREQUENT_BITS = 22
@@ -244,7 +244,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``n_words`` of every passage that another document has too, with that document and place.
 
     A passage that many documents have is given with some of them, and each two documents are given from both sides.
-    Null and short texts have no passages; a copy of a text shares all of it.
+    Null and short texts have no passages; a copy of a text shares all of it. Passages word for word are always found,
+    changed ones where at least one seed in them is unchanged in both.
     """
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")

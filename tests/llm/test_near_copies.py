@@ -111,3 +111,16 @@ def test_partners_share_the_whole_passage_and_not_its_halves(spark, monkeypatch)
     halves = {1: one, 2: two, 98: one, 99: two}
     rows = [(i, fresh(40) + halves.get(i, one + two) + fresh(40)) for i in (1, 2, 50, 60, 98, 99)]
     assert found_in(spark, rows) == {(50, 40, 60, 60), (60, 40, 60, 50)}
+
+
+def test_passages_with_a_tenth_of_their_words_changed(spark):
+    random.seed(15)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 600, 2):
+        passage = fresh((60, 66, 80)[i // 2 % 3])
+        changed = list(passage)
+        for k in random.sample(range(1, len(passage) - 1), len(passage) // 10):
+            changed[k] = fresh(1)[0]
+        rows += [(i, fresh(70) + passage + fresh(70)), (i + 1, fresh(30) + changed + fresh(70))]
+    assert len({r[0] for r in found_in(spark, rows)}) >= 0.97 * len(rows)
