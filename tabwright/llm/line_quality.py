@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import WORD, bound, documents, staged, words
+from tabwright.llm.common import WORD, bound, documents, few_or_shuffled, staged, words
 
-#: A line is boilerplate when more than MIN_DOCS distinct texts of its host hold it and they are
-#: more than MAX_SHARE of the host's distinct texts.
-MIN_DOCS = 10
-MAX_SHARE = 0.2
+#: A line is boilerplate when more than MAX_DOCS distinct texts of its host hold it, however large the host is.
+MAX_DOCS = 10
 #: A document is depleted when less than this share of the characters in its lines is left without them.
 MIN_LEFT = 0.2
 
@@ -44,56 +42,59 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"[\x20\x09-\x0D]{2,}", " "))
 
 
+def lines(text: Column) -> Column:
+    """The lines of ``text`` that have a word."""
+    return F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
-    """Per row its counts and its lines, as hashes with their lengths."""
+    """Per row its counts, beside host, text and the text's hash."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"))
-    rows = rows.withColumn("tokens", words(F.col("text")))
-    rows = rows.withColumn("lines", F.filter(F.split("text", "\n", -1), lambda x: x.rlike(WORD)))
+    rows = docs.select("doc_id", F.col("source").alias("host"), F.col("text").alias("original"), text.alias("text"))
+    rows = rows.withColumn("tokens", words(F.col("text"))).withColumn("lines", lines(F.col("text")))
     return rows.select(
-        "doc_id", "host",
+        "doc_id", "host", F.col("original").alias("text"),
         F.size("tokens").cast("bigint").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_window_words(F.col("tokens")).alias("n_repeat_words"),
         F.xxhash64("text").alias("text_hash"),
-        F.transform("lines", lambda x: F.struct(F.xxhash64(normalised(x)).alias("line"), F.length(x).alias("chars"))).alias("lines"),
     )
 
 
-def common_lines(counts: DataFrame, min_docs: int = MIN_DOCS, max_share: float = MAX_SHARE) -> DataFrame:
-    """Per host the hashes of its boilerplate lines.
+def common_lines(docs: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
+    """Per host (``of``) and text (``in_text``, its hash) the hashes of the boilerplate lines in it.
 
     Copies of one text count once, so a much-copied document does not make its own lines common.
     Pairs of line and text are made distinct before they are counted, so a line that
-    is everywhere is spread over all tasks and then summed in part. Each common line is in at least
-    ``max_share`` of the texts, so a host has at most 1 / max_share times its mean
-    number of lines of them, whatever the number of documents.
+    is everywhere is spread over all tasks and then summed in part.
     """
-    texts = counts.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
-    held = counts.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
-    seen = held.groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > min_docs)
+    hashes = F.array_distinct(F.transform(lines(F.col("text")), lambda x: F.xxhash64(normalised(x))))
+    held = docs.filter("text is not null").select(F.col("source").alias("of"), F.xxhash64("text").alias("in_text"), F.explode(hashes).alias("line"))
+    held = staged(held.distinct(), "text-lines")
+    seen = held.groupBy("of", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > max_docs)
+    seen = few_or_shuffled(staged(seen.select(F.col("of").alias("host"), F.col("line").alias("common")), "common-lines"))
     return (
-        seen.join(texts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-        .filter(F.col("texts") > F.lit(max_share) * F.col("host_texts"))
-        .groupBy("of").agg(F.collect_list("line").alias("common"))
+        held.join(seen, F.col("of").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")), "left_semi")
+        .groupBy("of", "in_text").agg(F.collect_list("line").alias("common"))
     )
 
 
 def judged(docs: DataFrame, min_left: float = MIN_LEFT) -> DataFrame:
     """Counts of every document and the verdict of the rules."""
-    counts = staged(text_counts(docs), "line-counts")
-    common = common_lines(counts)
-    line_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + x["chars"])
-    removed = F.aggregate(F.filter("lines", lambda x: F.array_contains("common", x["line"])), F.lit(0).cast("bigint"),
-                          lambda a, x: a + x["chars"])
+    here = F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("in_text"))
+    own = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("common", F.xxhash64(normalised(x))))
+    chars = lambda text: F.aggregate(lines(F.col(text)), F.lit(0).cast("bigint"), lambda a, x: a + F.length(x))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    some = F.col("common").isNotNull()
     return (
-        counts.join(common, F.col("host").eqNullSafe(F.col("of")), "left")
-        .withColumn("removed_chars", F.coalesce(F.when(F.col("common").isNotNull(), removed), F.lit(0)))
+        text_counts(docs).join(common_lines(docs), here, "left")
+        .withColumn("clean_text", F.when(some, F.array_join(own, "\n")).otherwise(F.col("text")))
+        .withColumn("line_chars", F.when(some, chars("text")).otherwise(0))
+        .withColumn("removed_chars", F.when(some, F.col("line_chars") - chars("clean_text")).otherwise(0))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("removed_chars") <= F.lit(1 - min_left) * line_chars))
+        .withColumn("kept", ~failed & (F.col("removed_chars") <= F.lit(1 - min_left) * F.col("line_chars")))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_chars",
                 "base_failed", "kept")
     )
