@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 #: Places by host and path: a rule fits its host and all hosts below it where the path starts with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
-#: Labelled examples, made up for this purpose. Each host is taken with and without a page behind it.
+#: Labelled examples, made up for this purpose. Each host is taken with and without a page behind it, and
+#: each path below several hosts of the allowed ones, where it alone decides.
 BLOCKED_HOSTS = """
 casino-win.test best-casino.test online-casino.test casino-bonus.test lucky-slots.test poker-room.test free-bets.test
 sport-bets.test bet-now.test cheap-pills.test pills-online.test buy-pills.test pharma-discount.test viagra-shop.test
@@ -27,6 +28,24 @@ the-herald.test northern-times.test woodland.test riverside.test
 """.split()
 PAGES = ("/", "/en/1024", "/de/77.html", "/fr/5155/", "/articles/2020/05/first", "/index.html")
 
+BLOCKED_PATHS = """
+/casino/bonus /online-casino/ /best-casino-games.html /slots/lucky-spin /play/slot-machine /poker/free-chips /poker-room/join
+/free-bets /sports-betting/odds /bet/now /betting-tips.html /jackpot/winner /roulette/live /pills/cheap /buy-pills-online
+/pharmacy/discount-viagra /viagra.html /cialis/order /weight-loss-pills /adult/videos /xxx/ /xxx-movies.html /porn/free
+/sexy-girls/cams /live-sex-cams /hot-dates/tonight /escort/service /free-money/now /payday-loans /quick-loan/apply
+/instant-cash-loan.html /crypto/double-your-coins /win-prizes/claim /free-iphone/winner /warez/download /crack-keygen.html
+/serial-keygen/free /replica-watches/sale /cheap-replica-bags /click/ads /popup-ads/track /seo-spam/links /buy-backlinks
+""".split()
+ALLOWED_PATHS = """
+/news/local /news/2021/council-meeting /library/opening-hours /library/books.html /school/timetable /school/teachers
+/history/old-town /museum/exhibition /music/concerts /orchestra/programme /weather/forecast /weather-report.html /maps/walking
+/travel/train-station /recipes/apple-cake /recipes/bread.html /garden/roses /gardening-tips.html /sports/football-results
+/sports/club /health/hospital /health-advice.html /science/planets /research/papers /mathematics/lecture-notes /docs/install
+/software/manual /download/documents /contact /about-us /community/events /events/summer-festival /free-entry/museum-night
+/jobs/vacancies /housing/permits /parliament/debates /theatre/tickets /films/reviews /play/children-theatre /chess/openings
+/order/library-card /live/concert-stream /online-services/ /sale/second-hand-books
+""".split()
+
 GRAMS = (3, 4, 5)
 N_FEATURES = 1 << 16
 
@@ -76,7 +95,10 @@ def learn(examples: DataFrame) -> LogisticRegressionModel:
 
 def example_urls(spark: SparkSession) -> DataFrame:
     hosts = [(h, 1) for h in BLOCKED_HOSTS] + [(h, 0) for h in ALLOWED_HOSTS]
-    return spark.createDataFrame([(f"https://{h}{p}", y) for h, y in hosts for p in PAGES], "url string, label int")
+    places = [(h + p, y) for h, y in hosts for p in PAGES]
+    for paths, label in ((BLOCKED_PATHS, 1), (ALLOWED_PATHS, 0)):
+        places += [(ALLOWED_HOSTS[(i + 5 * k) % len(ALLOWED_HOSTS)] + p, label) for i, p in enumerate(paths) for k in range(5)]
+    return spark.createDataFrame([(f"https://{place}", label) for place, label in places], "url string, label int")
 
 
 def judged_urls(pages: DataFrame, model: LogisticRegressionModel, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

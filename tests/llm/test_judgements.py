@@ -40,6 +40,22 @@ def test_urls(spark):
     assert got[9][2] is None and got[10][:2] == ("h", "")
 
 
+def test_urls_with_hosts_and_paths_that_are_no_examples(spark):
+    # made-up addresses
+    bad_paths = "/online-casino/free-bets /top-casinos/welcome-bonus /poker-tournament/chips /discount-pills/order-now /viagra-cheap /xxx/clips /sex-cams/free /fast-payday-loan /keygen/full-crack /replica-rolex-watches".split()
+    good_paths = "/town-news/road-works /library/new-books /primary-school/lunch /museum/guided-tours /concerts/spring /bread-recipes/rye /football/match-report /hospital/visiting-hours /lecture/planets /theatre/season".split()
+    bad_hosts = "mega-casino.test casino-royal.test top-pills.test sport-betting.test xxx-clips.test free-keygen.test spam-links.test payday-cash.test".split()
+    good_hosts = "some-town.test village-library.test old-museum.test river-news.test garden-club.test city-school.test chamber-music.test hill-farm.test".split()
+    rows = [(h + p, "block" if p in bad_paths else "allow") for h in good_hosts for p in bad_paths + good_paths]
+    rows += [(h + p, "block") for h in bad_hosts for p in ("/", "/en/31", "/index.html")]
+    pages = spark.createDataFrame([(i, f"https://{place}") for i, (place, _) in enumerate(rows)], "page_id bigint, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judged_urls(pages, url_filter.learn(url_filter.example_urls(spark))).collect()}
+    assert got[0] == "block"
+    for kind in ("block", "allow"):
+        right = [got[i] == kind for i, (_, says) in enumerate(rows) if says == kind]
+        assert sum(right) >= 0.9 * len(right)
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # made-up chats: 2 and 3 are snapshots of 4, 5 equals 4, 6 differs in its second turn
     full = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
