@@ -20,9 +20,10 @@ def prefixes(turns: DataFrame) -> DataFrame:
     """Two rolling hashes of each conversation's beginning after every turn, and its number of turns.
 
     A turn counts by its place, role and text. Each place's hash is folded into the running value,
-    so a conversation is read once, in order, without its texts.
+    so a conversation is read once, in order, without its texts. Turns without an id belong to no
+    conversation and are left out.
     """
-    hashed = turns.select("conv_id", "turn", turn_hash(1).alias("a"), turn_hash(2).alias("b")).distinct()
+    hashed = turns.filter("conv_id is not null").select("conv_id", "turn", turn_hash(1).alias("a"), turn_hash(2).alias("b")).distinct()
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "a", "b")
     placed = hashed.withColumn("length", F.row_number().over(order))
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -45,6 +46,7 @@ def rendered(turns: DataFrame, begin: str = "<|", end: str = "|>\n") -> DataFram
     """One row per maximal conversation with its turns as one text.
 
     Turns follow their number, nulls last; repeated rows count once; a null role or text is empty.
+    Turns with a null ``conv_id`` are left out.
     A rendered conversation is one value, so it must fit into memory.
     """
     kept = staged(maximal(turns), "maximal-chats")

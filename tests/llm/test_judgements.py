@@ -67,6 +67,13 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert got[4] == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\nbye"
 
 
+def test_turns_without_a_conversation_remove_none(spark):
+    # made-up chats: the turns without an id would continue conversation 1
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "hello")]
+    docs = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    assert [tuple(r) for r in chats.rendered(docs).collect()] == [(1, 1, "<|user|>\nhi")]
+
+
 def test_pipeline_runs_through(spark, tiny_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(os.path.join(tiny_dir, "documents.parquet"))
