@@ -82,7 +82,7 @@ def common_lines(docs: DataFrame, max_docs: int = MAX_DOCS) -> DataFrame:
 
 
 def judged(docs: DataFrame, min_left: float = MIN_LEFT) -> DataFrame:
-    """Counts of every document and the verdict of the rules."""
+    """Counts of every document, the verdict of the rules, and its text without boilerplate lines (``clean_text``)."""
     here = F.col("host").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("in_text"))
     own = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("common", F.xxhash64(normalised(x))))
     chars = lambda text: F.aggregate(lines(F.col(text)), F.lit(0).cast("bigint"), lambda a, x: a + F.length(x))
@@ -96,12 +96,12 @@ def judged(docs: DataFrame, min_left: float = MIN_LEFT) -> DataFrame:
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("removed_chars") <= F.lit(1 - min_left) * F.col("line_chars")))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_chars",
-                "base_failed", "kept")
+                "base_failed", "kept", "clean_text")
     )
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by its own counts and by the lines it shares with others of its source.
+    """Judge every document by its own counts and by the lines it shares with others of its source, and remove those lines.
 
     Null and empty texts have no words and fail. Null sources are one host. Repeated rows are
     judged alike. An empty table gives an empty result.

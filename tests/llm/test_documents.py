@@ -84,15 +84,15 @@ def test_documents_of_common_lines_are_depleted_and_copies_are_not(table):
     assert not any(kept[i] for i in range(100, 112))
 
 
-def test_common_lines_count_in_a_large_source(table):
+def test_common_lines_are_removed_in_a_large_source(table):
     # made-up texts: in each of two sources 12 of 200 hold the same notice, 10 another one
     own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
     notice = lambda i: "\n\nSubscribe  to letter 12\nend" if i < 12 else "\nrarer notice" if i < 22 else ""
     rows = [doc(i, own(i) + notice(i // 2), None if i % 2 else "b") for i in range(400)]
-    got = {r["doc_id"]: (r["removed_chars"], r["kept"]) for r in line_quality.judged(table([*rows, doc(999, None)])).collect()}
-    assert got.pop(999) == (0, False)
+    got = {r["doc_id"]: (r["clean_text"], r["removed_chars"], r["kept"]) for r in line_quality.judged(table([*rows, doc(999, None)])).collect()}
+    assert got.pop(999) == (None, 0, False)
     removed = len("Subscribe  to letter 12") + len("end")
-    assert got == {i: (removed if i < 24 else 0, True) for i in range(400)}
+    assert got == {i: (own(i) + ("\n" if i < 24 else notice(i // 2)), removed if i < 24 else 0, True) for i in range(400)}
 
 
 def test_exact_copies(table):
