@@ -245,7 +245,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     A passage that many documents have is given with some of them, and each two documents are given from both sides.
     Null and short texts have no passages; a copy of a text shares all of it. Passages word for word are always found,
-    changed ones where at least one seed in them is unchanged in both.
+    changed ones from a seed that is unchanged in both, or from two seeds where these are frequent.
     """
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
