@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,30 +35,40 @@ def bound(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-_staged: list[str] = []
+#: Tables that the running job staged; jobs in other threads have lists of their own.
+_staged: ContextVar[list | None] = ContextVar("staged tables", default=None)
 
 
 @contextmanager
 def one_result(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged inside the block when it ends well, except the last one, which holds its result."""
-    first = len(_staged)
-    yield
-    for path in _staged[first:-1]:
-        place = spark._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
-    del _staged[first:]
+    own: list = []
+    outer = _staged.set(own)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+    for files, place in own[:-1]:
+        files.delete(place, True)
+    if _staged.get() is not None:
+        _staged.get().extend(own[-1:])
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the session's shared checkpoint folder and read it back.
 
     This cuts the lineage, survives lost executors, lets several plans share one scan of
-    the input, and gives the optimiser the real size of the table.
+    the input, and gives the optimiser the real size of the table. The table is removed when the
+    session's process ends, or earlier by ``one_result``.
     """
     spark: SparkSession = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
     df.write.parquet(path)
-    _staged.append(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(place)
+    if _staged.get() is not None:
+        _staged.get().append((files, place))
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -70,5 +81,15 @@ def few_or_shuffled(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
+def once_each(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated rows: of rows with one doc_id and text one stays. Only repeated rows are shuffled; rows without a doc_id stay."""
+    again = docs.filter("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("mark")).agg(F.count("*").alias("n")).filter("n > 1")
+    again = staged(again.drop("n"), "repeated-rows")
+    if again.isEmpty():
+        return docs
+    same = (docs["doc_id"] == again["doc_id"]) & (F.xxhash64(docs["text"]) == again["mark"])
+    return docs.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")

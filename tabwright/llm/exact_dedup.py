@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import documents, few_or_shuffled, staged
+from tabwright.llm.common import documents, few_or_shuffled, once_each, staged
 
 #: A chunk ends at the first full stop or line end after MIN_CHUNK characters, or at MAX_CHUNK characters.
 MIN_CHUNK = 1024
@@ -71,6 +71,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id stays. Rows without a doc_id stay; rows that share one share its fate."""
+    """The rows of ``docs`` whose doc_id stays, repeated ones once. Rows without a doc_id stay; rows that share one share its fate."""
+    docs = once_each(docs)
     gone = copies(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select("doc_id")
     return docs.join(few_or_shuffled(staged(gone, "dropped-copies")), "doc_id", "left_anti").select(*docs.columns)

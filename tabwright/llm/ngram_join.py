@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tabwright.llm.common import bound, documents, few_or_shuffled, one_result, staged, words
+from tabwright.llm.common import bound, documents, few_or_shuffled, once_each, one_result, staged, words
 from tabwright.llm.components import components
 
 #: Each size band ends at this many times its start.
@@ -240,6 +240,7 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id. Rows without a doc_id stay."""
+    """One document of each group of near copies: the one with the smallest doc_id, once. Rows without a doc_id stay."""
+    docs = once_each(docs)
     gone = near_copies(docs, like).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(few_or_shuffled(staged(gone, "dropped-near-copies")), "doc_id", "left_anti").select(*docs.columns)

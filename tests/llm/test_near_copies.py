@@ -2,8 +2,11 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from tabwright.llm import ngram_join, passages
+from pyspark.sql import functions as F
+
+from tabwright.llm import exact_dedup, ngram_join, passages
 from tabwright.llm.components import components
 
 
@@ -124,3 +127,18 @@ def test_passages_with_a_tenth_of_their_words_changed(spark):
             changed[k] = fresh(1)[0]
         rows += [(i, fresh(70) + passage + fresh(70)), (i + 1, fresh(30) + changed + fresh(70))]
     assert len({r[0] for r in found_in(spark, rows)}) >= 0.97 * len(rows)
+
+
+def test_repeated_rows_stay_once(table):
+    # made-up texts: one row three times, and a row with the same id and another text
+    rows = [(1, "one two three four five six seven", "en", "a", 1)] * 3 + [(1, "another text of the same id here", "en", "a", 1), (2, None, "en", "a", 0), (2, None, "en", "a", 0)]
+    for without in (exact_dedup.without_copies, ngram_join.without_near_copies):
+        assert sorted(map(str, without(table(rows).withColumn("mark", F.lit(1))).collect())) == sorted(map(str, table([rows[0], *rows[3:5]]).withColumn("mark", F.lit(1)).collect()))
+
+
+def test_jobs_at_the_same_time(table):
+    # made-up texts
+    docs = table([(i, f"word{i % 9} " * 30, "en", "a", 1) for i in range(90)])
+    with ThreadPoolExecutor(3) as jobs:
+        found = list(jobs.map(lambda _: sorted(map(tuple, ngram_join.near_copies(docs).collect())), range(3)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 90
