@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.common import documents, staged
 
-ORDER = 6
+ORDER = 5
 #: Bytes that UTF-8 never uses stand for the text's start and end. All values up to END can be predicted.
 START, END = 0xFF, 0xFE
 #: Added to the count of every word, seen or not.
@@ -164,13 +164,15 @@ def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
     blocks = staged(in_blocks(docs, learned), "text-blocks")
 
     def asked(kind: int) -> DataFrame:
-        return blocks.filter(F.col("kind") == kind).select("block", F.inline(F.arrays_zip("keys", "counts"))).toDF("block", "key", "n")
-
-    totals = {kind: staged(asked(kind).groupBy("key").agg(F.sum("n").alias("n")), "model-counts") for kind in (SEQUENCE, WORD)}
-    words = totals[WORD].filter("n > 0")
-    n_train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    values = {SEQUENCE: byte_scores(totals[SEQUENCE]), WORD: words.select("key", F.col("n").cast("double").alias("value"))}
-    answers = [asked(kind).select("block", "key").join(table, "key").select("block", F.lit(kind).alias("kind"), "key", "value") for kind, table in values.items()]
+        """Every key once, with its count and the blocks that ask for it."""
+        rows = blocks.filter(F.col("kind") == kind).select("block", F.inline(F.arrays_zip("keys", "counts"))).toDF("block", "key", "n")
+        return staged(rows.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "model-counts")
+
+    found_sequences, found_words = asked(SEQUENCE), asked(WORD).filter("n > 0")
+    n_train, distinct = found_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    values = {SEQUENCE: found_sequences.join(byte_scores(found_sequences.select("key", "n")), "key"),
+              WORD: found_words.withColumn("value", F.col("n").cast("double"))}
+    answers = [table.select(F.explode("blocks").alias("block"), F.lit(kind).alias("kind"), "key", "value") for kind, table in values.items()]
     smoothed = np.log10(n_train + SMOOTHING * (distinct + 1))
 
     def score(texts: pa.Table, model: pa.Table) -> pa.Table:

@@ -1,6 +1,7 @@
 """Both language models, compared with plain dictionaries over made-up texts, and on held-out documents."""
 
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -81,5 +82,5 @@ def test_nothing_to_learn_from_and_no_texts(spark):
 
 
 def test_held_out_documents_are_likelier_than_by_their_words(spark, small_dir):
-    row = document_scores(spark, small_dir).filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
+    row = document_scores(spark, os.path.join(os.path.dirname(small_dir), "sf0.1")).filter("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert row[2] > 0 and row[0] > row[1]
