@@ -54,7 +54,7 @@ def one_result(spark: SparkSession) -> Iterator[None]:
         _staged.get().extend(own[-1:])
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a table in the session's shared checkpoint folder and read it back.
 
     This cuts the lineage, survives lost executors, lets several plans share one scan of
@@ -63,7 +63,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
     files.deleteOnExit(place)

@@ -31,7 +31,7 @@ SMOOTHING = 0.1
 #: A block ends with the text that takes it beyond so many bytes.
 BLOCK_BYTES = 32 << 20
 #: Positions worked on at once.
-STEP = 4 << 20
+STEP = 1 << 20
 
 TEXT, SEQUENCE, WORD = 0, 1, 2
 
@@ -161,12 +161,13 @@ def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
     from. A null text is empty and has an end only; repeated rows count again. With nothing to learn from, all bytes are equally likely.
     Words are told apart by 62-bit hashes.
     """
-    blocks = staged(in_blocks(docs, learned), "text-blocks")
+    blocks = staged(in_blocks(docs, learned), "text-blocks", "zstd")
 
     def asked(kind: int) -> DataFrame:
         """Every key once, with its count and the blocks that ask for it."""
         rows = blocks.filter(F.col("kind") == kind).select("block", F.inline(F.arrays_zip("keys", "counts"))).toDF("block", "key", "n")
-        return staged(rows.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "model-counts")
+        # a task holds each key about once, so summing before the shuffle would only widen the rows
+        return staged(rows.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "model-counts", "zstd")
 
     found_sequences, found_words = asked(SEQUENCE), asked(WORD).filter("n > 0")
     n_train, distinct = found_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -182,16 +183,18 @@ def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
             order = np.argsort(key[kind == k])
             known[k] = np.append(key[kind == k][order], 1 << 62), np.append(value[kind == k][order], 0.0)
 
-        def found(k: int, keys: np.ndarray) -> np.ndarray:
+        def found(k: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Values of the distinct keys, 0 for unknown ones, and how often each occurs. Looking them up in order is fast."""
+            keys, times = np.unique(keys, return_counts=True)
             place = np.searchsorted(known[k][0], keys)
-            return np.where(known[k][0][place] == keys, known[k][1][place], 0.0)
+            return np.where(known[k][0][place] == keys, known[k][1][place], 0.0), times
 
         rows = []
         for text in texts.column("text"):
             text = text.as_py()
-            n = found(WORD, word_keys(text))
-            rows.append((len(n), int((n > 0).sum()), float(np.log10(n + SMOOTHING).sum() - len(n) * smoothed),
-                         float(sum(found(SEQUENCE, keys).sum() for keys in sequences(text)))))
+            n, times = found(WORD, word_keys(text))
+            rows.append((int(times.sum()), int(times[n > 0].sum()), float((np.log10(n + SMOOTHING) - smoothed) @ times),
+                         float(sum(np.dot(*found(SEQUENCE, keys)) for keys in sequences(text)))))
         columns = [pa.array(c) for c in zip(*rows)]
         return pa.table([texts.column("doc_id"), texts.column("learned"), *columns], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
 
