@@ -51,6 +51,9 @@ SCHEMAS: dict[str, str] = {
     ),
     "baskets": "basket_id bigint, bought_at timestamp, items string",
     "film_pages": "page_id bigint, url string, fetched_at timestamp, html string",
+    "image_files": "image_id bigint, path string, modified_at timestamp, content binary",
+    "image_models": "model_id bigint, input_size int, weights array<double>, bias array<double>",
+    "image_vectors": "image_id bigint, vector array<double>, stored_at timestamp",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
