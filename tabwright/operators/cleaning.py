@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.operators.quantiles import exact_quantiles
+
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key where rows equal in the key are exact copies.
@@ -56,17 +58,14 @@ def fitted_stats(train: DataFrame, spec: Mapping[str, str]) -> dict[str, object]
     """Fitted statistics over non-null training values, returned as model state.
 
     ``spec`` maps a column to ``mean``, ``median`` (exact, interpolated) or ``mode``
-    (most frequent value, ties to the smallest). Means and medians come from one
-    aggregate; each mode from a grouped count reduced by ``min_by``. Only the fitted
-    scalars reach the driver, never rows.
+    (most frequent value, ties to the smallest). Means come from one aggregate, medians
+    from a narrowing search, and each mode from a grouped count reduced by ``min_by``.
     """
-    exprs = []
-    for name, stat in spec.items():
-        if stat == "mean":
-            exprs.append(F.avg(name).alias(name))
-        elif stat == "median":
-            exprs.append(F.percentile(F.col(name), 0.5).alias(name))
-    out: dict[str, object] = dict(train.agg(*exprs).first().asDict()) if exprs else {}
+    means = [F.avg(name).alias(name) for name, stat in spec.items() if stat == "mean"]
+    medians = {name: [0.5] for name, stat in spec.items() if stat == "median"}
+    out: dict[str, object] = dict(train.agg(*means).first().asDict()) if means else {}
+    if medians:
+        out |= {name: value for name, (value,) in exact_quantiles(train, medians).items()}
     for name, stat in spec.items():
         if stat != "mode":
             continue

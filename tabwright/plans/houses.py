@@ -17,6 +17,7 @@ from tabwright.functions.columns import left_closed_bin, normal_quantile, unifor
 from tabwright.operators.cleaning import fitted_stats, impute_with
 from tabwright.operators.ordered import ranked_running_sum
 from tabwright.operators.profiling import pairwise_correlation, shape_moments
+from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.reshape import stack_wide, to_long
 from tabwright.sources.tables import SCHEMAS, load
 
@@ -135,7 +136,7 @@ def frontage_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     h = _houses(spark, data_dir).select("house_id", "neighborhood", "lot_frontage")
     known = h.filter(F.col("lot_frontage").isNotNull())
     by_hood = known.groupBy("neighborhood").agg(F.percentile("lot_frontage", 0.5).alias("__hood_median"))
-    overall = known.select(F.percentile("lot_frontage", 0.5)).scalar()
+    overall = F.lit(exact_quantiles(known, {"lot_frontage": [0.5]})["lot_frontage"][0]).cast("double")
     out = h.join(by_hood, "neighborhood", "left")
     return out.select(
         "house_id", "neighborhood",
@@ -333,10 +334,9 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     long = to_long(h.select("house_id", "sale_price", *SIZE_COLUMNS), ["house_id", "sale_price"], SIZE_COLUMNS)
     stats = (long.filter(is_training()).groupBy("column_name").agg(
         F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("mn"), F.max("x").alias("mx"),
-        F.percentile("x", 0.25).alias("q1"), F.percentile("x", 0.5).alias("med"),
-        F.percentile("x", 0.75).alias("q3"), F.percentile("x", 0.95).alias("p95"),
-        F.max(F.abs("x")).alias("maxabs")))
+        F.min("x").alias("mn"), F.max("x").alias("mx"), F.max(F.abs("x")).alias("maxabs")))
+    quantiles = exact_quantiles(h.filter(is_training()), {c: [0.25, 0.5, 0.75, 0.95] for c in SIZE_COLUMNS})
+    stats = stats.join(spark.createDataFrame([(c, *q) for c, q in quantiles.items()], "column_name string, q1 double, med double, q3 double, p95 double"), "column_name")
     # one row per scaled column: a bounded table
     j = long.join(F.broadcast(stats), "column_name", "left")
     x = F.col("x")

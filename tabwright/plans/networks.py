@@ -1,6 +1,6 @@
 """Dense-network jobs on the data-parallel trainer: a weighted logistic fraud classifier
 with hold-out sweeps of iterations, step size and sample fraction, and a ReLU house
-price network with L2 penalty and dropout.
+price network with L2 penalty, dropout and batch normalisation.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def fraud_logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_price(spark: SparkSession, data_dir: str, hidden=(32, 16), steps: int = 300) -> DataFrame:
-    """ReLU network on standardised house features (L2 0.001, dropout 0.1) for ln(price)."""
+    """ReLU network on standardised house features (L2 0.001, dropout 0.1, batch normalisation of the first layer) for ln(price)."""
     train_rows, score = house_models._train_score(spark, data_dir, "log_price")
     prep = Pipeline(stages=house_models.feature_stages() + [
         StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)]).fit(train_rows)
@@ -100,7 +100,7 @@ def dense_price(spark: SparkSession, data_dir: str, hidden=(32, 16), steps: int
     sc = prep.transform(score).select("house_id", vector_to_array("scaled").alias("x"))
     width = len(tr.select("x").first()["x"])
     mean_y = tr.select(F.avg("y")).first()[0]
-    spec = DenseSpec(layers=[width, *hidden, 1], activation="relu", loss="squared", l2=0.001, dropout=0.1,
+    spec = DenseSpec(layers=[width, *hidden, 1], activation="relu", loss="squared", l2=0.001, dropout=0.1, normalise=True,
                      step_size=0.01, steps=steps)
     train(tr.withColumn("y", F.col("y") - mean_y), [spec], "house_id")
     return predict(sc, spec).select("house_id", F.exp(F.col("prediction") + mean_y).alias("predicted_price"))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import right_closed_bin, safe_div, sigmoid, uniform
 from tabwright.operators.cleaning import distinct_by
 from tabwright.operators.matrix import class_gram
+from tabwright.operators.models import reliable
 from tabwright.operators.ordered import ranked_running_sum
+from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.reshape import stack_wide
 from tabwright.sources.tables import load
 
@@ -51,10 +53,8 @@ def stand_in_score() -> F.Column:
 def amount_binning(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten equal-width and ten equal-frequency right-closed bins of the amount."""
     p = payments(spark, data_dir).select("payment_id", "amount")
-    stats = p.agg(F.min("amount").alias("mn"), F.max("amount").alias("mx"),
-                  F.percentile("amount", [i / k for i in range(k + 1)]).alias("q"))
-    row = stats.first()
-    mn, mx, q = row["mn"], row["mx"], row["q"]
+    q = exact_quantiles(reliable(p.select("amount")), {"amount": [i / k for i in range(k + 1)]})["amount"]
+    mn, mx = q[0], q[-1]
     x = F.col("amount")
     if mn is None:
         return p.select("payment_id", "amount", F.lit(None).cast("int").alias("width_bin"),

@@ -45,3 +45,45 @@ def test_tree_sum_matches_direct_sum(spark):
 
     # 4 partitions are summed on the driver, 40 go through the per-bucket sums first
     assert np.allclose(fit(4), fit(40), rtol=1e-9, atol=1e-12)
+
+
+def test_normalised_gradients_match_finite_differences():
+    rng = np.random.default_rng(5)
+    x, y, w = rng.normal(size=(40, 3)) * [1, 5, 0.2] + [0, 3, 1], rng.normal(size=40), np.ones(40)
+    spec = trainer.DenseSpec(layers=[3, 4, 2, 1], activation="tanh")
+    norm = trainer.Normalised(spec.layers, x.mean(0), np.cov(x.T, bias=True))
+    fitted = np.concatenate([trainer._flatten(trainer.init_params(spec)), rng.normal(size=4)])
+    loss = lambda v: trainer.gradients(trainer._unflatten(norm.folded(v), spec.layers), x, y, w, spec, rng)
+    (first, bias), *_ = trainer._unflatten(norm.folded(fitted), spec.layers)
+    sums = x @ first + bias  # normalised, then scaled and shifted
+    assert np.allclose(sums.mean(0), fitted[12:16]) and np.allclose(sums.std(0), np.abs(fitted[-4:]), rtol=1e-3)
+    got = norm.gradient(fitted, trainer._flatten(loss(fitted)[1]))
+    for j in range(len(fitted)):
+        e = np.zeros_like(fitted)
+        e[j] = 1e-6
+        assert abs((loss(fitted + e)[0] - loss(fitted - e)[0]) / 2e-6 - got[j]) < 1e-4
+
+
+def test_normalised_training_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 3)) * [1, 50, 0.1]
+    rows = spark.createDataFrame([(i, r.tolist(), float(r @ [1, 0.02, 5])) for i, r in enumerate(x)], "id long, x array<double>, y double")
+    fits = []
+    for parts, steps in ((2, 20), (9, 20), (2, 150)):  # rounding differences grow with the steps
+        spec = trainer.DenseSpec(layers=[3, 8, 1], steps=steps, step_size=0.05, normalise=True)
+        trainer.train(rows.repartition(parts), [spec], "id")
+        fits.append(spec)
+    assert np.allclose(*(trainer._flatten(s.params) for s in fits[:2]), rtol=1e-6, atol=1e-9)
+    error = trainer.predict(rows, fits[2]).agg(F.avg((F.col("prediction") - F.col("y")) ** 2), F.variance("y")).first()
+    assert error[0] < 0.05 * error[1]
+
+
+def test_house_network_beats_the_mean(spark, small_dir, tmp_path):
+    houses = spark.read.parquet(f"{small_dir}/houses.parquet")
+    hidden = F.col("house_id") % 5 == 0
+    houses.withColumn("sale_price", F.when(~hidden, F.col("sale_price"))).write.parquet(f"{tmp_path}/houses.parquet")
+    truth = houses.filter(hidden & F.col("sale_price").isNotNull()).select("house_id", F.log("sale_price").alias("y"))
+    mean = houses.filter(~hidden).agg(F.avg(F.log("sale_price"))).first()[0]
+    got = networks.dense_price(spark, str(tmp_path)).join(truth, "house_id")
+    ours, plain = got.agg(F.avg((F.log("predicted_price") - F.col("y")) ** 2), F.avg((F.col("y") - mean) ** 2)).first()
+    assert ours < plain
