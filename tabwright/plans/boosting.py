@@ -35,6 +35,7 @@ def samme(train: DataFrame, rounds: int = 50, depth: int = 2, rate: float = 1.0,
             wrong = (F.col("prediction") != F.col("label")).cast("double")
             err = pred.select(F.sum(F.col("w") * wrong) / F.sum("w")).first()[0]
             if err is None or err >= 0.5:
+                members = members or [(tree, 1.0)]  # a first tree no better than chance is all there is
                 break
             err = max(err, 1e-10)
             alpha = rate * math.log((1 - err) / err)
@@ -93,6 +94,7 @@ def adaboost_r2(train: DataFrame, rounds: int = 50, depth: int = 3, rate: float
         loss = F.col("__e") / emax
         avg = pred.select(F.sum(F.col("w") * loss) / F.sum("w")).first()[0]
         if avg >= 0.5:
+            members = members or [(tree, 1.0)]  # a first tree with large errors is all there is
             break
         beta = max(avg, 1e-10) / (1 - avg)
         members.append((tree, rate * math.log(1 / beta)))

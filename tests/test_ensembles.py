@@ -1,8 +1,9 @@
 """Ensembles: outputs, laws and the out-of-bag bookkeeping."""
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabwright.plans import ensembles, store_models
+from tabwright.plans import boosting, ensembles, store_models
 from tabwright.sources.tables import load
 
 
@@ -41,3 +42,12 @@ def test_default_bagging_runs_with_few_frauds_and_uses_the_real_draws(spark, sma
 def test_forest_sweeps(spark, small_dir, tmp_path):
     out = store_models.forest_sweeps(spark, small_dir, model_path=str(tmp_path / "rf")).toPandas()
     assert len(out) == 17 and (out["validation_rmse"] > 0).all()
+
+
+def test_a_weak_first_tree_is_kept(spark):
+    rows = [(i, Vectors.dense([1.0]), float(i % 2)) for i in range(10)]
+    same = spark.createDataFrame(rows, ["row_id", "features", "label"])
+    members = boosting.samme(same, rounds=3, variant="discrete")
+    assert len(members) == 1 and boosting.samme_probability(same, members, "discrete").count() == 10
+    members = boosting.adaboost_r2(same, 3)
+    assert len(members) == 1 and boosting.weighted_median(same, members).filter("prediction IS NULL").isEmpty()
