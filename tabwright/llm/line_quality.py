@@ -39,7 +39,7 @@ def repeated_window_words(tokens: Column, window: int = 3) -> Column:
 
 def normalised(line: Column) -> Column:
     """Lower case, every digit 0, runs of white space squeezed: lines that differ only there are one line."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"[\x20\x09-\x0D]{2,}", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]", "0"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
 def lines(text: Column) -> Column:

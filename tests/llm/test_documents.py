@@ -84,6 +84,12 @@ def test_documents_of_common_lines_are_depleted_and_copies_are_not(table):
     assert not any(kept[i] for i in range(100, 112))
 
 
+def test_lines_that_differ_in_white_space_are_one(spark):
+    lines = ["Subscribe to letter 12", "\tsubscribe\tto  letter 99\r", " Subscribe\x0bto \t letter 00 "]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r[0] for r in rows.select(line_quality.normalised(rows["line"])).collect()} == {"subscribe to letter 00"}
+
+
 def test_common_lines_are_removed_in_a_large_source(table):
     # made-up texts: in each of two sources 12 of 200 hold the same notice, 10 another one
     own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
