@@ -1,10 +1,13 @@
 """Passages that documents share, word for word or with small changes.
 
-Where two documents share a few words in a row (a seed), they are aligned to both sides of it.
+Documents are matched where they share a few words in a row (a seed). Matches that follow each other in both are
+chained at the least gap costs, and the documents are aligned along each chain.
 """
 
 from __future__ import annotations
 
+import itertools
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.common import documents, one_result, staged, words
+from tabwright.llm.common import documents, few_or_shuffled, one_result, staged, words
 
 #: Words in a seed. Of every SPACING neighbouring seeds at least one is used, the same in every text.
 SEED_WORDS = 5
@@ -20,16 +23,22 @@ SPACING = 8
 #: Seeds with at most so many places are matched between all of them; others are frequent, and marked by their last bits.
 FEW = 16
 FREQUENT_BITS = 22
+#: A seed or key with more than this share of all places is joined by broadcast, so at most 1 / HOT_SHARE of them are.
+HOT_SHARE = 0.001
+#: A chain costs so much for each word, of either text, between two matches; a matched word gains 1.
+GAP_COST = 0.1
 #: Matches of two texts that are further apart, in words, are looked at separately.
 MAX_GAP = 60
 #: Shared passages have at least so many words, and so large a share of them agrees.
 MIN_WORDS = 50
 MIN_AGREEING = 0.8
-#: An alignment skips at most so many words at once, and goes on where so many agree again.
+#: An alignment skips at most so many words at once, and a passage begins and ends with so many equal words in a row.
 MAX_SKIP = 8
-REJOIN = 3
+SOLID = 3
 #: Words beside the matches that are aligned too: a passage has no longer part without a match.
 MARGIN = MIN_WORDS + SPACING + SEED_WORDS
+#: Alignments are computed together for so many words.
+WORDS_AT_ONCE = 2_000_000
 
 
 def mixed(parts: list[np.ndarray]) -> np.ndarray:
@@ -42,13 +51,20 @@ def mixed(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def text_seeds(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the seeds that have the smallest hash among SPACING neighbours."""
+    """Hash and first word of the seeds that have the smallest hash among SPACING neighbours.
+
+    Where a few words repeat over and over, the same seed comes back at once; it is then used about every second SPACING only.
+    """
     n = len(h) - SEED_WORDS + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     every = mixed([h[j : n + j] for j in range(SEED_WORDS)])
     windows = np.lib.stride_tricks.sliding_window_view(every, min(SPACING, n))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    same = np.diff(every[at], prepend=~every[at[0]]) == 0
+    began = at[np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))]
+    step = (at - began) // (2 * SPACING)
+    at = at[~same | (np.diff(step, prepend=-1) != 0)]
     return every[at], at
 
 
@@ -105,100 +121,164 @@ def long_keys(frequent: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray,
     return keys
 
 
-def clusters(at: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
-    """Indices of the matches (at[i], other[i]) of two texts, cut apart where neighbours are more than MAX_GAP away in either."""
-    whole, done = [np.lexsort((other, at))], []
-    while whole:
-        part = whole.pop()
-        for places in (at, other):
-            part = part[np.argsort(places[part], kind="stable")]
-            cuts = np.flatnonzero(np.diff(places[part]) > MAX_GAP) + 1
-            if len(cuts):
-                whole += np.split(part, cuts)
-                break
-        else:
-            done.append(part[np.lexsort((other[part], at[part]))])
-    return done
-
-
-def equal_start(x: np.ndarray, y: np.ndarray) -> int:
-    """Number of equal words before the first difference, compared in growing blocks."""
-    n, at, width = min(len(x), len(y)), 0, 64
-    while at < n:
-        stop = min(at + width, n)
-        differing = x[at:stop] != y[at:stop]
-        if differing.any():
-            return at + int(differing.argmax())
-        at, width = stop, 2 * width
-    return n
+def chained(at: list[int], other: list[int], last: list[int]) -> Iterator[list[int]]:
+    """Chain the matches of two texts: lists of indices that follow each other in both texts.
 
-
-def extended(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
-    """Follow two runs of words from their beginnings: place in each and length of every run of equal words.
-
-    Where they differ, the smallest skip after which REJOIN words agree again is taken; without one
-    of at most MAX_SKIP words in either text the alignment ends.
+    Match k runs from word ``at[k]`` to ``last[k]`` of one text, and as far from ``other[k]`` of the other. The best chain
+    that ends in a match is its own length and the best earlier chain less GAP_COST for each word between. As that cost
+    is a sum over both texts, the best earlier chain is a largest value among smaller places, which a Fenwick tree keeps.
+    Each match is in one chain. Chains are cut where an alignment could not follow.
     """
-    i = j = 0
-    runs = []
-    while True:
-        same = equal_start(x[i:], y[j:])
-        if same:
-            runs.append((i, j, same))
-        i, j = i + same, j + same
-        a, b = x[i : i + MAX_SKIP + REJOIN].tolist(), y[j : j + MAX_SKIP + REJOIN].tolist()
-        for skipped in range(1, 2 * MAX_SKIP + 1):
-            steps = range(max(0, skipped - MAX_SKIP), min(skipped, MAX_SKIP) + 1)
-            ahead = [(u, skipped - u) for u in steps if u + REJOIN <= len(a) and a[u : u + REJOIN] == b[skipped - u : skipped - u + REJOIN]]
-            if ahead:
-                u, v = min(ahead, key=lambda s: abs(s[0] - s[1]))
-                i, j = i + u, j + v
-                break
-        else:
-            return runs
-
-
-def surplus(runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Up to the end of each run: words in the longer text, and equal words beyond the share that has to agree."""
-    i, j, n = np.array([(0, 0, 0), *runs]).T
-    length = np.maximum(i, j) + n
-    return length, np.cumsum(n) - MIN_AGREEING * length + 1e-6
-
-
-def aligned(x: np.ndarray, y: np.ndarray, at: int, other: int) -> np.ndarray:
-    """Align two texts to both sides of a place where they agree: the runs of equal words (place in each,
-    length) of the longest stretch around that place in which enough words agree."""
-    right = extended(x[at:], y[other:])
-    left = extended(x[:at][::-1], y[:other][::-1])
-    runs = np.array([(at - i - n, other - j - n, n) for i, j, n in left[::-1]] + [(at + i, other + j, n) for i, j, n in right]).reshape(-1, 3)
-    if not right or runs[:, 2].sum() >= MIN_AGREEING * (runs[-1] + runs[-1, 2] - runs[0])[:2].max():
-        return runs
-    (before, spare), (after, more) = surplus(left), surplus(right)
-    furthest = np.maximum.accumulate(more[::-1])[::-1]
-    stop = np.searchsorted(-furthest, spare, side="right") - 1
-    first = int(np.where(stop > 0, before + after[stop], -1).argmax())
-    return runs[len(left) - first : len(left) + stop[first]]
-
-
-def stretches(x: np.ndarray, y: np.ndarray, at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-    """Bounds in both texts, and equal words, of the shared passages around the given places where they agree.
-
-    Each place that no alignment has passed through yet begins another one.
+    n = len(at)
+    last_other = [o + b - a for a, o, b in zip(at, other, last)]
+    places = sorted(last_other)
+    tree: list[tuple[float, int]] = [(0.0, -1)] * (n + 1)
+    score, before = [0.0] * n, [-1] * n
+    ended = sorted(range(n), key=last.__getitem__)
+    done = 0
+    for k in sorted(range(n), key=at.__getitem__):
+        while last[ended[done]] < at[k]:
+            e = ended[done]
+            value, place = (score[e] + GAP_COST * (last[e] + last_other[e]), e), bisect_left(places, last_other[e]) + 1
+            while place <= n:
+                tree[place] = max(tree[place], value)
+                place += place & -place
+            done += 1
+        best, place = (0.0, -1), bisect_left(places, other[k])
+        while place:
+            best = max(best, tree[place])
+            place -= place & -place
+        gain = best[0] - GAP_COST * (at[k] + other[k])
+        score[k] = last[k] - at[k] + SEED_WORDS + max(gain, 0.0)
+        before[k] = best[1] if gain > 0 else -1
+    used = [False] * n
+    for k in sorted(range(n), key=score.__getitem__, reverse=True):
+        chain: list[int] = []
+        while k >= 0 and not used[k]:
+            used[k] = True
+            if chain:
+                x, y = at[chain[-1]] - last[k], other[chain[-1]] - last_other[k]
+                if max(x, y) > MAX_GAP or abs(x - y) > MAX_SKIP:
+                    yield chain[::-1]
+                    chain = []
+            chain.append(k)
+            k = before[k]
+        if chain:
+            yield chain[::-1]
+
+
+def pair_chains(pair: np.ndarray, at: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chains of the matches of many pairs of texts: the pair of each chain, its number of points, and the points in both texts.
+
+    Matches a constant distance apart, with less than two SPACINGs between neighbours, are first joined to one.
     """
-    left, found = np.ones(len(at), bool), []
-    while left.any():
-        k = int(left.argmax())
-        left[k] = False
-        runs = aligned(x, y, int(at[k]), int(other[k]))
-        if not len(runs):
+    order = np.lexsort((at, at - other, pair))
+    pair, at, other = pair[order], at[order], other[order]
+    new = np.ones(len(at) + 1, bool)
+    new[1:-1] = (np.diff(pair) != 0) | (np.diff(at - other) != 0) | (np.diff(at) > 2 * SPACING)
+    first, end = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    pair, last, at, other = pair[first], at[end], at[first], other[first]
+    bounds = np.flatnonzero(np.diff(pair, prepend=-1, append=-1))
+    alone = np.diff(bounds) == 1
+    members, sizes = [bounds[:-1][alone]], [np.ones(alone.sum(), np.int64)]
+    for low, high in zip(bounds[:-1][~alone].tolist(), bounds[1:][~alone].tolist()):
+        found = list(chained(at[low:high].tolist(), other[low:high].tolist(), last[low:high].tolist()))
+        members.append(low + np.array([k for chain in found for k in chain]))
+        sizes.append(np.array([len(chain) for chain in found]))
+    k, size = np.concatenate(members), np.concatenate(sizes)
+    points = np.stack([at[k], last[k]], 1).ravel()
+    return pair[k[np.cumsum(size) - size]], 2 * size, points, points - np.repeat((at - other)[k], 2)
+
+
+def equal_words(x: np.ndarray, y: np.ndarray, parts: np.ndarray, size: np.ndarray, at: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Align many pairs of texts through their chains' points: the chain, and the place in both texts, of each equal word.
+
+    ``parts`` has the bounds of each chain's part of ``x`` and ``y``, and ``at`` and ``other`` are places in these. From one point
+    to the next, words are compared at the distance of the first point, and then at that of the second, with the
+    change where most words agree. Before the first and after the last point the distance stays.
+    """
+    chain = np.repeat(np.arange(len(size)), size)
+    end = np.cumsum(size)
+    start = end - size
+    head = np.minimum(at[start] - parts[0], other[start] - parts[2])
+    tail = np.minimum(parts[1] - at[end - 1], parts[3] - other[end - 1])
+    inner = np.delete(np.arange(len(at)), end - 1)
+    long, wide = at[inner + 1] - at[inner], other[inner + 1] - other[inner]
+    n = np.concatenate([head, np.minimum(long, wide), tail])
+    i = np.concatenate([at[start] - head, at[inner], at[end - 1]])
+    j = np.concatenate([other[start] - head, other[inner], other[end - 1]])
+    more_i, more_j = np.zeros_like(i), np.zeros_like(j)
+    more_i[len(size) : len(size) + len(inner)] = np.maximum(long - wide, 0)
+    more_j[len(size) : len(size) + len(inner)] = np.maximum(wide - long, 0)
+    of = np.concatenate([chain[start], chain[inner], chain[start]])
+    order = np.lexsort((i, of))
+    order = order[n[order] > 0]
+    n, i, j, more_i, more_j, of = (v[order] for v in (n, i, j, more_i, more_j, of))
+
+    low = np.cumsum(n) - n
+    step = np.arange(n.sum()) - np.repeat(low, n)
+    i, j = np.repeat(i, n) + step, np.repeat(j, n) + step
+    equal = x[i] == y[j]
+    moved = np.repeat(more_i + more_j > 0, n)
+    if moved.any():
+        later_i, later_j = i + np.repeat(more_i, n), j + np.repeat(more_j, n)
+        later = equal.copy()
+        later[moved] = x[later_i[moved]] == y[later_j[moved]]
+        gain = np.cumsum(equal.astype(np.int64) - later)
+        gain -= np.repeat(gain[low] - equal[low] + later[low], n)
+        best = np.maximum.reduceat((gain << 32) - step, low)
+        change = np.where(best > 0, (-best & 0xFFFFFFFF) + 1, 0)
+        second = step >= np.repeat(change, n)
+        i, j, equal = np.where(second, later_i, i), np.where(second, later_j, j), np.where(second, later, equal)
+    return np.repeat(of, n)[equal], i[equal], j[equal]
+
+
+def agreeing(i: np.ndarray, j: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last index of the stretches of the equal words (i, j) in which enough words agree, the longest first."""
+    left = [(0, len(i))]
+    while left:
+        low, high = left.pop()
+        if high - low < MIN_AGREEING * MIN_WORDS:
             continue
-        i = np.maximum(np.searchsorted(runs[:, 0], at, side="right") - 1, 0)
-        left &= (at < runs[i, 0]) | (at >= runs[i, 0] + runs[i, 2]) | (at - other != runs[i, 0] - runs[i, 1])
-        (a, c, _), (b, d, n) = runs[0].tolist(), runs[-1].tolist()
-        b, d = b + n, d + n
-        if min(b - a, d - c) >= MIN_WORDS and not any(f[0] <= a and b <= f[1] and f[2] <= c and d <= f[3] for f in found):
-            found.append((a, b, c, d, int(runs[:, 2].sum())))
-    return found
+        place, count = np.maximum(i[low:high] - i[low], j[low:high] - j[low]), np.arange(high - low)
+        spare = count + 1 - MIN_AGREEING * (place + 1) + 1e-6
+        furthest = np.maximum.accumulate(spare[::-1])[::-1]
+        stop = np.searchsorted(-furthest, MIN_AGREEING * place - count, side="right") - 1
+        length = np.where(stop >= count, place[stop] - place + 1, 0)
+        first = int(length.argmax())
+        if length[first] >= MIN_WORDS:
+            last = int(stop[first])
+            yield low + first, low + last
+            left += [(low, low + first), (low + last + 1, high)]
+
+
+def stretches(chain: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Shared passages among the equal words of alignments: index of their first and last equal word."""
+    if not len(chain):
+        return np.empty((0, 2), np.int64)
+    other = np.diff(chain, prepend=-1) != 0
+    di, dj = np.diff(i, prepend=0), np.diff(j, prepend=0)
+    run = np.append(np.flatnonzero(other | (di != 1) | (dj != 1)), len(i))
+    solid = np.diff(run) >= SOLID
+    part = np.cumsum(other | (np.maximum(di, dj) > MAX_SKIP + 1))
+    first, last = run[:-1][solid], run[1:][solid] - 1
+    new = np.diff(part[first], prepend=-1) != 0
+    first, last = first[new], last[np.append(new[1:], True)[: len(last)]]
+    length = np.stack([i[last] - i[first], j[last] - j[first]]) + 1
+    long = length.min(axis=0) >= MIN_WORDS
+    whole = long & (last - first + 1 >= MIN_AGREEING * length.max(axis=0))
+    found = [np.stack([first[whole], last[whole]], 1)]
+    for a, b in zip(first[long & ~whole].tolist(), last[long & ~whole].tolist()):
+        found += [np.array([(a + u, a + v)]) for u, v in agreeing(i[a : b + 1], j[a : b + 1]) if min(i[a + v] - i[a + u], j[a + v] - j[a + u]) + 1 >= MIN_WORDS]
+    return np.concatenate(found)
+
+
+def with_held(places: DataFrame, held: DataFrame) -> DataFrame:
+    """Join places to the few columns that are held by seed. The most frequent seeds are joined where their places are."""
+    often = F.col("places") > HOT_SHARE * places.count()
+    hot = F.broadcast(held.filter(often))
+    rest = places.join(hot.select("seed"), "seed", "left_anti").join(held.filter(~often), "seed")
+    return places.join(hot, "seed").unionByName(rest)
 
 
 def matches(rows: DataFrame) -> DataFrame:
@@ -212,7 +292,7 @@ def matches(rows: DataFrame) -> DataFrame:
     held = found.groupBy("seed").agg(F.count("*").alias("places"), F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
     held = staged(held.select("seed", "places"), "shared-seeds")
     place = F.struct("row", "at")
-    few = found.join(held.filter(F.col("places") <= FEW), "seed").groupBy("seed").agg(F.collect_list(place).alias("all"))
+    few = with_held(found, held).filter(F.col("places") <= FEW).groupBy("seed").agg(F.collect_list(place).alias("all"))
     few = few.select(F.explode("all").alias("one"), "all").select("one", F.explode("all").alias("two"))
 
     marks = held.filter(F.col("places") > FEW).select(F.col("seed").bitwiseAND((1 << FREQUENT_BITS) - 1).alias("mark")).distinct().toArrow()
@@ -220,64 +300,118 @@ def matches(rows: DataFrame) -> DataFrame:
     frequent[marks.column("mark").to_numpy()] = True
     if marks.num_rows:
         spans = staged(keyed(rows, long_keys(frequent)), "long-keys")
-        ends = spans.groupBy("seed").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low.row < high.row")
-        spans = spans.join(ends, "seed").withColumn("place", place)
+        ends = spans.groupBy("seed").agg(F.count("*").alias("places"), F.min(place).alias("low"), F.max(place).alias("high"))
+        spans = with_held(spans, staged(ends.filter("low.row < high.row"), "key-ends")).withColumn("place", place)
         first = F.col("low.row") == F.col("row")
         many = spans.select(F.when(first, F.col("place")).otherwise(F.col("low")).alias("one"), F.when(first, F.col("high")).otherwise(F.col("place")).alias("two"))
         few = few.unionAll(many)
     return few.filter("one.row < two.row").select("one.row", "one.at", F.col("two.row").alias("other"), F.col("two.at").alias("other_at"))
 
 
-def clustered_matches(found: DataFrame) -> DataFrame:
-    """Gather the matches of each two texts and cut them apart at gaps."""
-
-    def clustered(table: pa.Table) -> pa.Table:
-        places = {n: table.column(n).to_numpy() for n in ("at", "other_at")}
-        runs = clusters(*places.values())
-        columns = {n: pa.array([p[c] for c in runs], pa.list_(pa.int32())) for n, p in places.items()}
-        return pa.table({"row": pa.array([table.column("row")[0].as_py()] * len(runs), pa.int64()), "other": pa.array([table.column("other")[0].as_py()] * len(runs), pa.int64()), **columns})
+def chains(found: DataFrame) -> DataFrame:
+    """Chain the matches of each two texts: a row per chain, with its points ``at`` and ``other_at`` in both texts."""
+    names = ["row", "other", "at", "other_at"]
 
-    return found.groupBy("row", "other").applyInArrow(clustered, "row bigint, other bigint, at array<int>, other_at array<int>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = [np.empty(0, np.int64)] * 4
+        for batch in itertools.chain((b for b in batches if b.num_rows), [None]):
+            if batch is not None:
+                rest = [np.concatenate([r, batch.column(n).to_numpy().astype(np.int64)]) for r, n in zip(rest, names)]
+            row, other, at, other_at = rest
+            if not len(row):
+                return
+            new = np.append(True, (np.diff(row) != 0) | (np.diff(other) != 0))
+            # the last pair may go on in the next batch
+            ready = len(row) if batch is None else int(np.flatnonzero(new)[-1])
+            if not ready:
+                continue
+            rest = [r[ready:] for r in rest]
+            pair, size, points, others = pair_chains(np.cumsum(new[:ready]), at[:ready], other_at[:ready])
+            first = np.flatnonzero(new[:ready])[pair - 1]
+            offsets = pa.array(np.append(0, np.cumsum(size)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(p, pa.int32())) for p in (points, others)]
+            yield pa.RecordBatch.from_arrays([pa.array(row[first]), pa.array(other[first]), *lists], names)
+
+    pairs = found.select(names).repartition("row", "other").sortWithinPartitions("row", "other")
+    return pairs.mapInArrow(run, "row bigint, other bigint, at array<int>, other_at array<int>")
+
+
+def aligned(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Passages along the chains of a batch: index of the chain, first word and length in both texts, and number of equal words."""
+    flat = {n: batch.column(n).flatten().to_numpy() for n in ("one_part", "two_part", "at", "other_at")}
+    size = {n: batch.column(n).value_lengths().to_numpy().astype(np.int64) for n in flat}
+    end = {n: np.cumsum(size[n]) for n in ("one_part", "two_part")}
+    start = {n: end[n] - size[n] for n in end}
+    shift, other_shift = (start[p] - batch.column(low).to_numpy() for p, low in (("one_part", "one_low"), ("two_part", "two_low")))
+    at, other = flat["at"] + np.repeat(shift, size["at"]), flat["other_at"] + np.repeat(other_shift, size["at"])
+    bounds = np.stack([start["one_part"], end["one_part"], start["two_part"], end["two_part"]])
+    of, i, j = equal_words(flat["one_part"], flat["two_part"], bounds, size["at"], at, other)
+    first, last = stretches(of, i, j).T
+    # what lies wholly beside the points belongs to another chain
+    points = np.cumsum(size["at"])
+    own = (i[first] < at[points - 1][of[first]] + SEED_WORDS) & (i[last] >= at[points - size["at"]][of[first]])
+    first, last = first[own], last[own]
+    k = of[first]
+    return k, i[first] - shift[k], i[last] - i[first] + 1, j[first] - other_shift[k], j[last] - j[first] + 1, last - first + 1
+
+
+def copied_texts(rows: DataFrame) -> DataFrame:
+    """``row`` of each text whose words all equal those of an earlier one, its ``doc_id`` and length, and the ``first`` such row."""
+    same = ["mark", "n_words"]
+    again = rows.groupBy(same).agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return staged(rows.drop("hashes").join(few_or_shuffled(staged(again, "copied")), same).filter("row > first"), "copies")
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``n_words`` of every passage that another document has too, with that document and place.
 
     A passage that many documents have is given with some of them, and each two documents are given from both sides.
-    Null and short texts have no passages; a copy of a text shares all of it. Passages word for word are always found,
-    changed ones from a seed that is unchanged in both, or from two seeds where these are frequent.
+    Null and short texts have no passages. A copy of a text shares all of it with the first such text, which stands for
+    its copies in the passages shared with others. Passages word for word are always found, changed ones from a seed
+    that is unchanged in both, or from two seeds where these are frequent. Where a text repeats itself, parts of a passage
+    may be given again with other places of the same text.
     """
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
-    rows = staged(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes")), "word-hashes")
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes"))
+    rows = staged(rows.withColumns({"mark": F.xxhash64("hashes"), "n_words": F.size("hashes").cast("bigint")}), "word-hashes")
+    rows = rows.filter(F.col("n_words") >= MIN_WORDS)
+    copies = copied_texts(rows)
+    texts = rows.select("row", "doc_id", "hashes")
     with one_result(docs.sparkSession):
-        spans = staged(clustered_matches(matches(rows)), "clusters")
+        spans = staged(chains(matches(texts.join(few_or_shuffled(copies.select("row")), "row", "left_anti"))), "chains")
 
     def cut(spans: DataFrame, of: str, at: str, mark: str) -> DataFrame:
         """Add the words of one text from MARGIN before the matches to MARGIN after them."""
-        low = F.greatest(F.array_min(at) - MARGIN, F.lit(0))
-        part = F.slice("hashes", low + 1, F.array_max(at) + SEED_WORDS + MARGIN - low)
-        found = spans.withColumnRenamed(of, "row").join(rows, "row")
+        low = F.greatest(F.get(at, F.lit(0)) - MARGIN, F.lit(0))
+        part = F.slice("hashes", low + 1, F.element_at(at, -1) + SEED_WORDS + MARGIN - low)
+        found = spans.withColumnRenamed(of, "row").join(texts, "row")
         return found.withColumns({f"{mark}_id": F.col("doc_id"), f"{mark}_low": low, f"{mark}_part": part}).drop("row", "doc_id", "hashes")
 
     pairs = cut(cut(spans, "row", "at", "one"), "other", "other_at", "two")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", "start", "n_words", "other_id", "other_start", "equal_words"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, out = [], []
-            for i in range(batch.num_rows):
-                x, y, at, other = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("one_part", "two_part", "at", "other_at"))
-                low, other_low = batch.column("one_low")[i].as_py(), batch.column("two_low")[i].as_py()
-                for a, b, c, d, equal in stretches(x, y, at - low, other - other_low):
-                    kept.append(i)
-                    out.append((low + a, b - a, other_low + c, d - c, equal))
-            one, two = (batch.column(c).take(pa.array(kept, pa.int64())) for c in ("one_id", "two_id"))
-            start, n_words, other_start, other_words, equal = (pa.array([o[j] for o in out], pa.int64()) for j in range(5))
-            names = ["doc_id", "start", "n_words", "other_id", "other_start", "equal_words"]
-            yield pa.RecordBatch.from_arrays([one, start, n_words, two, other_start, equal], names)
-            yield pa.RecordBatch.from_arrays([two, other_start, other_words, one, start, equal], names)
-
-    return pairs.mapInArrow(align, f"doc_id {kind}, start bigint, n_words bigint, other_id {kind}, other_start bigint, equal_words bigint")
+            if not batch.num_rows:
+                continue
+            block = np.cumsum(batch.column("one_part").value_lengths().to_numpy().astype(np.int64)) // WORDS_AT_ONCE
+            cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+            for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                part = batch.slice(low, high - low)
+                k, *found = aligned(part)
+                one, two = (part.column(c).take(pa.array(k, pa.int64())) for c in ("one_id", "two_id"))
+                start, n_words, other_start, other_words, equal = (pa.array(f, pa.int64()) for f in found)
+                yield pa.RecordBatch.from_arrays([one, start, n_words, two, other_start, equal], names)
+                yield pa.RecordBatch.from_arrays([two, other_start, other_words, one, start, equal], names)
+
+    found = pairs.mapInArrow(align, f"doc_id {kind}, start bigint, n_words bigint, other_id {kind}, other_start bigint, equal_words bigint")
+    firsts = rows.select(F.col("row").alias("first"), F.col("doc_id").alias("other_id"))
+    whole, zero = copies.join(firsts, "first"), F.lit(0).cast("bigint")
+    for one, two in (("doc_id", "other_id"), ("other_id", "doc_id")):
+        copied = [F.col(one), zero, F.col("n_words"), F.col(two), zero, F.col("n_words")]
+        found = found.union(whole.select([c.alias(n) for c, n in zip(copied, names)]))
+    return found
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,61 @@ def test_passages_with_a_tenth_of_their_words_changed(spark):
     assert len({r[0] for r in found_in(spark, rows)}) >= 0.97 * len(rows)
 
 
+def test_passages_with_a_fifth_of_their_words_changed(spark):
+    random.seed(16)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 600, 2):
+        passage = fresh(70)
+        changed = list(passage)
+        for k in random.sample(range(3, 67), 12):
+            changed[k] = fresh(1)[0]
+        rows += [(i, fresh(70) + passage + fresh(70)), (i + 1, fresh(30) + changed + fresh(70))]
+    assert len({r[0] for r in found_in(spark, rows)}) >= 0.85 * len(rows)
+
+
+def test_passages_with_added_and_missing_words(spark):
+    random.seed(17)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    passage = fresh(100)
+    rows = [(1, fresh(20) + passage + fresh(70)), (2, passage[:30] + fresh(3) + passage[30:60] + passage[64:] + fresh(9)), (3, fresh(40))]
+    assert found_in(spark, rows) == {(1, 20, 100, 2), (2, 0, 99, 1)}
+
+
+def test_copies_share_all_of_the_first_text(spark):
+    random.seed(18)
+    fresh = lambda n: [f"u{random.randrange(10**9)}" for _ in range(n)]
+    passage = fresh(60)
+    text = fresh(10) + passage
+    found = found_in(spark, [(1, text), (2, text), (3, text), (4, passage + fresh(9))])
+    assert found == {(1, 0, 70, 2), (2, 0, 70, 1), (1, 0, 70, 3), (3, 0, 70, 1), (1, 10, 60, 4), (4, 0, 60, 1)}
+
+
+def test_a_word_repeated_over_and_over_is_shared_as_a_whole(spark):
+    found = found_in(spark, [(1, ["ha"] * 5000), (2, ["ha"] * 5000 + ["end"]), (3, ["so"] * 49)])
+    assert {(1, 0, 5000, 2), (2, 0, 5000, 1)} <= found and len(found) < 1000
+
+
+def test_the_best_chain_of_matches_is_found(monkeypatch):
+    monkeypatch.setattr(passages, "MAX_GAP", 10**6)
+    monkeypatch.setattr(passages, "MAX_SKIP", 10**6)
+    random.seed(19)
+    for _ in range(200):
+        found = sorted({(random.randrange(60), random.randrange(60)) for _ in range(random.randint(1, 25))})
+        at, other = map(list, zip(*found))
+        last = [a + random.choice([0, 0, 3, 9]) for a in at]
+        score = []
+        for k, (a, o) in enumerate(found):
+            before = [score[m] - passages.GAP_COST * (a - last[m] + o - other[m] - last[m] + at[m]) for m in range(k) if last[m] < a and other[m] + last[m] - at[m] < o]
+            score.append(last[k] - a + passages.SEED_WORDS + max([0, *before]))
+        chains = list(passages.chained(at, other, last))
+        best = chains[0]
+        total = sum(last[k] - at[k] + passages.SEED_WORDS for k in best)
+        total -= passages.GAP_COST * sum(at[n] - last[k] + other[n] - other[k] - last[k] + at[k] for k, n in zip(best, best[1:]))
+        assert abs(total - max(score)) < 1e-6
+        assert sorted(k for chain in chains for k in chain) == list(range(len(at)))
+
+
 def test_repeated_rows_stay_once(table):
     # made-up texts: one row three times, and a row with the same id and another text
     rows = [(1, "one two three four five six seven", "en", "a", 1)] * 3 + [(1, "another text of the same id here", "en", "a", 1), (2, None, "en", "a", 0), (2, None, "en", "a", 0)]
