@@ -50,22 +50,26 @@ def mixed(parts: list[np.ndarray]) -> np.ndarray:
     return value
 
 
-def text_seeds(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of the seeds that have the smallest hash among SPACING neighbours.
+def thinned(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keep a seed only about every second SPACING where the same few words, and so the same seed, come back over and over."""
+    order = np.lexsort((places, seeds))
+    seed, at = seeds[order], places[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (seed[1:] != seed[:-1]) | (np.diff(at) >= 2 * SPACING)
+    step = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // (2 * SPACING)
+    kept = np.sort(order[new | (np.diff(step, prepend=-1) != 0)])
+    return seeds[kept], places[kept]
 
-    Where a few words repeat over and over, the same seed comes back at once; it is then used about every second SPACING only.
-    """
+
+def text_seeds(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the seeds that have the smallest hash among SPACING neighbours."""
     n = len(h) - SEED_WORDS + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     every = mixed([h[j : n + j] for j in range(SEED_WORDS)])
     windows = np.lib.stride_tricks.sliding_window_view(every, min(SPACING, n))
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    same = np.diff(every[at], prepend=~every[at[0]]) == 0
-    began = at[np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))]
-    step = (at - began) // (2 * SPACING)
-    at = at[~same | (np.diff(step, prepend=-1) != 0)]
-    return every[at], at
+    return thinned(every[at], at)
 
 
 def keyed(rows: DataFrame, keys: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -116,7 +120,7 @@ def long_keys(frequent: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray,
             fits = np.flatnonzero((apart >= MIN_WORDS // 2) & (apart <= MIN_WORDS - SEED_WORDS))
             seen.append(mixed([seed[fits], seed[fits + step]]))
             places.append(at[fits])
-        return np.concatenate([seed[:0], *seen]), np.concatenate([at[:0], *places])
+        return thinned(np.concatenate([seed[:0], *seen]), np.concatenate([at[:0], *places]))
 
     return keys
 
@@ -368,8 +372,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     A passage that many documents have is given with some of them, and each two documents are given from both sides.
     Null and short texts have no passages. A copy of a text shares all of it with the first such text, which stands for
     its copies in the passages shared with others. Passages word for word are always found, changed ones from a seed
-    that is unchanged in both, or from two seeds where these are frequent. Where a text repeats itself, parts of a passage
-    may be given again with other places of the same text.
+    that is unchanged in both, or from two seeds where these are frequent. Where a text repeats the same few words over and
+    over, a passage is given in overlapping pieces.
     """
     hashes = F.transform(words(F.lower("text")), lambda w: F.hash(F.rtrim(w, F.lit(".,;:!?"))))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), hashes.alias("hashes"))

@@ -159,9 +159,11 @@ def test_copies_share_all_of_the_first_text(spark):
     assert found == {(1, 0, 70, 2), (2, 0, 70, 1), (1, 0, 70, 3), (3, 0, 70, 1), (1, 10, 60, 4), (4, 0, 60, 1)}
 
 
-def test_a_word_repeated_over_and_over_is_shared_as_a_whole(spark):
+def test_a_word_repeated_over_and_over_is_shared_in_few_pieces(spark):
     found = found_in(spark, [(1, ["ha"] * 5000), (2, ["ha"] * 5000 + ["end"]), (3, ["so"] * 49)])
-    assert {(1, 0, 5000, 2), (2, 0, 5000, 1)} <= found and len(found) < 1000
+    for text in (1, 2):
+        assert {w for i, start, n, _ in found if i == text for w in range(start, start + n)} == set(range(5000))
+    assert {i for i, *_ in found} == {1, 2} and len(found) < 2000
 
 
 def test_the_best_chain_of_matches_is_found(monkeypatch):
