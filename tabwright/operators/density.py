@@ -4,18 +4,24 @@ Neighbour pairs are found without comparing all pairs: points are hashed into a
 with side ``eps`` on a few projected axes (the highest-variance coordinates), each
 point meets the points of its own and adjacent projected cells, and the full
 Euclidean distance decides. Projected distance never exceeds full distance, so no
-neighbour is missed. Core points are those with at least ``min_points`` neighbours
-(themselves included); clusters are the connected components of core-core edges,
-labelled by their smallest core id through iterative min-label propagation with a
-checkpoint per round. A border point joins the cluster of its nearest core point,
-ties to the smaller cluster id; the rest are noise (-1).
+neighbour is missed.
+
+Pairs are never stored, since a dense region has about as many as the square of its
+points. They are counted as they are found; points with at least ``min_points``
+neighbours (themselves included) are core. Each task then keeps only those pairs of
+core points that connect two parts of its own points, which is less than one per
+point and grid cell it is compared in. Clusters are the connected components of these
+links, labelled by their smallest core id. A border point has fewer than
+``min_points`` neighbours and joins the cluster of its nearest core point, ties to
+the smaller cluster id; the rest are noise (-1).
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,70 +40,83 @@ def grid_axes(points: DataFrame, vec: str, dim: int, axes: int = 3) -> list[int]
     return sorted(range(dim), key=lambda i: -var[i])[:axes]
 
 
-def neighbour_pairs(points: DataFrame, key: str, vec: str, eps: float, axes: Sequence[int]) -> DataFrame:
-    """All ordered pairs (a, b), a != b, with Euclidean distance <= eps, and their distance."""
-    cells = [F.floor(F.col(vec)[i] / F.lit(eps)).cast("long").alias(f"__g{j}") for j, i in enumerate(axes)]
-    base = points.select(F.col(key).alias("__a"), F.col(vec).alias("__va"), *cells)
-    offsets = list(itertools.product([-1, 0, 1], repeat=len(axes)))
-    probe = base.withColumn("__off", F.explode(F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])))
-    probe = probe.select("__a", "__va", *[(F.col(f"__g{j}") + F.col("__off")[j]).alias(f"__g{j}")
-                                          for j in range(len(axes))])
-    other = base.select(F.col("__a").alias("__b"), F.col("__va").alias("__vb"),
-                        *[F.col(f"__g{j}") for j in range(len(axes))])
-    cand = probe.join(other, [f"__g{j}" for j in range(len(axes))]).filter(F.col("__a") != F.col("__b"))
-    d2 = _sq_dist("__va", "__vb")
-    return cand.select(F.col("__a").alias("a"), F.col("__b").alias("b"), d2.alias("d2")) \
-        .filter(F.col("d2") <= F.lit(eps * eps))
+def neighbour_pairs(points: DataFrame, others: DataFrame, key: str, vec: str, eps: float, axes: Sequence[int]) -> DataFrame:
+    """All pairs (a of ``points``, b of ``others``), a != b, with Euclidean distance <= eps, and its square."""
+    grid = [f"__g{j}" for j in range(len(axes))]
+    cells = [F.floor(F.col(vec)[i] / F.lit(eps)).cast("long").alias(g) for g, i in zip(grid, axes)]
+    around = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product([-1, 0, 1], repeat=len(axes))])
+    probe = points.select(F.col(key).alias("a"), F.col(vec).alias("__va"), *cells, F.explode(around).alias("__off"))
+    probe = probe.withColumns({g: F.col(g) + F.col("__off")[j] for j, g in enumerate(grid)}).drop("__off")
+    found = probe.join(others.select(F.col(key).alias("b"), F.col(vec).alias("__vb"), *cells), grid).filter("a != b")
+    return found.select("a", "b", _sq_dist("__va", "__vb").alias("d2")).filter(F.col("d2") <= F.lit(eps * eps))
 
 
-def core_flags(points: DataFrame, key: str, pairs: DataFrame, min_points: int) -> DataFrame:
-    """(key, neighbours, is_core) for every point; a point counts as its own neighbour."""
-    counts = pairs.groupBy(F.col("a").alias(key)).agg(F.count(F.lit(1)).alias("__n"))
-    out = points.select(key).join(counts, key, "left").withColumn(
-        "neighbours", (F.coalesce(F.col("__n"), F.lit(0)) + 1).cast("bigint")).drop("__n")
-    return out.withColumn("is_core", F.col("neighbours") >= min_points)
+def core_flags(points: DataFrame, key: str, vec: str, eps: float, min_points: int, axes: Sequence[int]) -> DataFrame:
+    """``points`` with neighbours and is_core; a point counts as its own neighbour."""
+    pairs = neighbour_pairs(points, points, key, vec, eps, axes)
+    counts = pairs.groupBy(F.col("a").alias(key)).agg(F.count("*").alias("__n"))
+    out = points.select(key, vec).join(counts, key, "left")
+    return out.select(key, vec, (F.coalesce("__n", F.lit(0)) + 1).alias("neighbours")).withColumn(
+        "is_core", F.col("neighbours") >= min_points)
 
 
-def dbscan(points: DataFrame, key: str, vec: str, eps: float, min_points: int, axes: Sequence[int]) -> DataFrame:
-    """(key, cluster, is_core, neighbours) per point; cluster ids are the smallest core key.
+def connecting_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs (a, b) that connect two parts not yet connected by earlier pairs of the same task."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        kept = []
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            left, right = top(a), top(b)
+            if left != right:
+                parent[max(left, right)] = min(left, right)
+                kept.append((a, b))
+        yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
+
 
-    Labels spread until none changes. In each round a core point also takes over the label of
-    the point that its label names, so a chain of n core points needs about log2(n) rounds.
+def smallest_connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each of ``nodes`` reaches over ``links`` (a, b), itself included.
+
+    Labels spread until none changes. In each round a node also takes over the label of the node
+    that its label names, so a chain of n nodes needs about log2(n) rounds.
     """
-    pairs = reliable(neighbour_pairs(points, key, vec, eps, axes))
-    flags = reliable(core_flags(points, key, pairs, min_points))
-    cores = flags.filter("is_core").select(key)
-    edges = (pairs.join(cores.withColumnRenamed(key, "a"), "a", "left_semi")
-             .join(cores.withColumnRenamed(key, "b"), "b", "left_semi").select("a", "b"))
-    edges = reliable(edges)
-    labels = cores.select(F.col(key).alias("node"), F.col(key).alias("label"))
+    both = reliable(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = nodes.select("node", F.col("node").alias("label"))
     while True:
-        spread = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")) \
-            .agg(F.min("label").alias("cand"))
-        new = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
-        new = reliable(new)
+        spread = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("label").alias("near"))
+        new = reliable(labels.join(spread, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
         named = new.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        new = reliable(new.join(named, "label").select("node", F.least("label", "further").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    core_label = labels.withColumnRenamed("node", key).withColumnRenamed("label", "cluster")
-    # border points: nearest core neighbour, ties to the smaller cluster id
-    border = (pairs.join(core_label.withColumnRenamed(key, "b"), "b")
-              .groupBy(F.col("a").alias(key))
-              .agg(F.min_by("cluster", F.struct("d2", "cluster")).alias("__bc")))
-    out = flags.join(core_label, key, "left").join(border, key, "left")
-    cluster = F.when(F.col("is_core"), F.col("cluster")).otherwise(F.coalesce(F.col("__bc"), F.lit(-1)))
-    return out.select(key, cluster.cast("bigint").alias("cluster"), "is_core", "neighbours")
+        new = reliable(new.join(named, "label").select("node", "old", F.least("label", "further").alias("label")))
+        labels = new.drop("old")
+        if new.filter("label != old").isEmpty():
+            return labels
+
+
+def dbscan(points: DataFrame, key: str, vec: str, eps: float, min_points: int, axes: Sequence[int]) -> DataFrame:
+    """(key, cluster, is_core, neighbours) per point; cluster ids are the smallest core key (an integer)."""
+    flags = reliable(core_flags(points, key, vec, eps, min_points, axes))
+    cores, others = flags.filter("is_core"), flags.filter("NOT is_core")
+    links = neighbour_pairs(cores, cores, key, vec, eps, axes).filter("a < b").select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
+    links = links.mapInPandas(connecting_links, "a bigint, b bigint")
+    labels = smallest_connected(cores.select(F.col(key).cast("bigint").alias("node")), links)
+    near = neighbour_pairs(others, cores, key, vec, eps, axes).join(labels.withColumnRenamed("node", "b"), "b")
+    border = near.groupBy(F.col("a").alias(key)).agg(F.min_by("label", F.struct("d2", "label")).alias("cluster"))
+    found = labels.select(F.col("node").alias(key), F.col("label").alias("cluster")).unionByName(border)
+    return flags.join(found, key, "left").select(
+        key, F.coalesce("cluster", F.lit(-1)).cast("bigint").alias("cluster"), "is_core", "neighbours")
 
 
 def noise_pass(points: DataFrame, key: str, vec: str, eps: float, min_points: int,
                axes: Sequence[int]) -> DataFrame:
     """Points that are neither core nor within eps of a core point, with their neighbour count."""
-    pairs = reliable(neighbour_pairs(points, key, vec, eps, axes))
-    flags = core_flags(points, key, pairs, min_points)
-    cores = flags.filter("is_core").select(F.col(key).alias("b"))
-    near_core = pairs.join(cores, "b", "left_semi").select(F.col("a").alias(key)).distinct()
-    return flags.filter(~F.col("is_core")).join(near_core, key, "left_anti").select(key, "neighbours")
+    flags = reliable(core_flags(points, key, vec, eps, min_points, axes))
+    others = flags.filter("NOT is_core")
+    near_core = neighbour_pairs(others, flags.filter("is_core"), key, vec, eps, axes).select(F.col("a").alias(key))
+    return others.join(near_core, key, "left_anti").select(key, "neighbours")
