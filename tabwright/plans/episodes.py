@@ -111,36 +111,26 @@ SELECT episode_id, step, target, target - value AS td_error FROM t
 def running_reward(spark: SparkSession, data_dir: str, decay: float = 0.95) -> DataFrame:
     """Episode totals and their exponential running average in episode_id order.
 
-    Episodes are ranked with the range-distributed ranking, cut into blocks of
-    consecutive ranks, averaged within each block by a window, and the block carries
-    (one number per block) are chained on the driver and joined back.
+    Episodes are ranked with the range-distributed ranking and cut into blocks of consecutive
+    ranks, averaged within each block by a window. A block is so long that the average at its end no
+    longer depends on earlier blocks, so each block only takes over the end of the one before it.
+    ``decay`` lies between 0 and 1; at 1 the first total stays.
     """
     totals = (_steps(spark, data_dir).groupBy("episode_id")
               .agg(F.count(F.lit(1)).alias("steps"), F.sum("reward").alias("total")))
+    if decay >= 1:
+        return totals.select("episode_id", "steps", "total", totals.select(F.min_by("total", "episode_id")).scalar().alias("running"))
     ranked = ranked_running_sum(totals.withColumn("__one", F.lit(1)), "episode_id", [], "__one")
+    if decay <= 0:
+        return ranked.select("episode_id", "steps", "total", F.col("total").alias("running"))
     b = chunk_length(decay)
-    lg = math.log(decay) if decay > 0 else 0.0
+    lg = math.log(decay)
     a = F.when(F.col("rank") == 1, F.col("total")).otherwise((1 - decay) * F.col("total"))
-    staged = ranked.withColumns({"__block": F.floor((F.col("rank") - 1) / b),
-                                 "__rel": (F.col("rank") - 1) % b, "__a": a})
+    staged = ranked.withColumns({"__block": F.floor((F.col("rank") - 1) / b), "__rel": (F.col("rank") - 1) % b, "__a": a})
     w = Window.partitionBy("__block").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if 0 < decay < 1:
-        local = F.sum(F.col("__a") * F.exp(-F.col("__rel") * lg)).over(w) * F.exp(F.col("__rel") * lg)
-    elif decay >= 1:
-        local = F.sum("__a").over(w)
-    else:
-        local = F.col("__a")
-    staged = staged.withColumn("__local", local)
-    blocks = (staged.groupBy("__block").agg(F.max_by("__local", "rank").alias("end"),
-                                            F.count(F.lit(1)).alias("len"))
-              .orderBy("__block").collect())
-    carry, carries = 0.0, []
-    for row in blocks:
-        carries.append((row["__block"], carry))
-        carry = row["end"] + (decay ** row["len"]) * carry
-    carry_df = spark.createDataFrame(carries, "__block long, __carry double")
-    # one carry per block of ranks: bounded by episodes / block length
-    out = staged.join(F.broadcast(carry_df), "__block", "left")
+    staged = staged.withColumn("__local", F.sum(F.col("__a") * F.exp(-F.col("__rel") * lg)).over(w) * F.exp(F.col("__rel") * lg))
+    ends = staged.groupBy((F.col("__block") + 1).alias("__block")).agg(F.max_by("__local", "rank").alias("__carry"))
+    out = staged.join(ends, "__block", "left")
     running = F.col("__local") + F.pow(F.lit(decay), F.col("__rel") + 1) * F.coalesce(F.col("__carry"), F.lit(0.0))
     return out.select("episode_id", F.col("steps").cast("bigint"), "total", running.alias("running"))
 

@@ -19,6 +19,7 @@ from tabwright.operators.ordered import ranked_running_sum
 from tabwright.operators.trainer import DenseSpec, predict, train
 from tabwright.plans import house_models
 from tabwright.plans.ensembles import _fraud_frame
+from tabwright.session import scratch_path
 
 ITERATIONS = [5, 15, 20, 60, 100]
 STEP_SIZES = [10.0, 50.0, 200.0]
@@ -86,9 +87,14 @@ def logistic_search(spark: SparkSession, data_dir: str):
     return report, held.select("payment_id", "fraud_probability")
 
 
-def fraud_logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out fraud probabilities of the best weighted logistic setting."""
-    return logistic_search(spark, data_dir)[1]
+def fraud_logistic_search(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Held-out fraud probabilities of the best weighted logistic setting.
+
+    The validation AUC of each setting is written to ``report_path`` (a new folder beside the checkpoints by default).
+    """
+    report, found = logistic_search(spark, data_dir)
+    report.write.parquet(report_path or scratch_path(spark, "logistic-settings"))
+    return found
 
 
 def dense_price(spark: SparkSession, data_dir: str, hidden=(32, 16), steps: int = 300) -> DataFrame:

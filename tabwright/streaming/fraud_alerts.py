@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.plans.payments import payments
-from tabwright.session import scratch_path
+from tabwright.session import holds_files, scratch_path
 from tabwright.streaming.ingest import _stream, _unseen
 
 #: Payments before this many seconds are the history that the model learns from.
@@ -22,11 +22,16 @@ def as_vector(df: DataFrame) -> DataFrame:
 
 
 def train_on_history(spark: SparkSession, data_dir: str, model_path: str) -> None:
-    """Fit the fraud model on the history and save it. With one class only it gives that class's share, 0 or 1."""
+    """Fit the fraud model on the history and save it, unless a model is there already.
+
+    With one class only it gives that class's share, 0 or 1.
+    """
+    if holds_files(spark, os.path.join(model_path, "data")):
+        return
     history = as_vector(payments(spark, data_dir).filter(F.col("elapsed_sec") < HISTORY_SECONDS)).withColumn("label", F.col("is_fraud").cast("double"))
     if history.isEmpty():
         raise ValueError("there are no payments to learn from")
-    LogisticRegression(featuresCol="vector", regParam=0.001, maxIter=100).fit(history).write().overwrite().save(model_path)
+    LogisticRegression(featuresCol="vector", regParam=0.001, maxIter=100).fit(history).save(model_path)
 
 
 def alert_stream(spark: SparkSession, data_dir: str, model_path: str, alerts_dir: str, checkpoint: str, threshold: float = 0.5):
