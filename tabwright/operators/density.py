@@ -45,7 +45,9 @@ def neighbour_pairs(points: DataFrame, others: DataFrame, key: str, vec: str, ep
     grid = [f"__g{j}" for j in range(len(axes))]
     cells = [F.floor(F.col(vec)[i] / F.lit(eps)).cast("long").alias(g) for g, i in zip(grid, axes)]
     around = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product([-1, 0, 1], repeat=len(axes))])
-    probe = points.select(F.col(key).alias("a"), F.col(vec).alias("__va"), *cells, F.explode(around).alias("__off"))
+    # distances cost far more than their rows weigh, so small tables are spread over all tasks too
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = points.repartition(tasks, key).select(F.col(key).alias("a"), F.col(vec).alias("__va"), *cells, F.explode(around).alias("__off"))
     probe = probe.withColumns({g: F.col(g) + F.col("__off")[j] for j, g in enumerate(grid)}).drop("__off")
     found = probe.join(others.select(F.col(key).alias("b"), F.col(vec).alias("__vb"), *cells), grid).filter("a != b")
     return found.select("a", "b", _sq_dist("__va", "__vb").alias("d2")).filter(F.col("d2") <= F.lit(eps * eps))
