@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabwright.plans import payments
+from tabwright.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql, duck
 
 CASES = [
@@ -53,6 +54,22 @@ def test_pca_matches_numpy(spark, small_dir):
     np.testing.assert_allclose(got[ids[0]]["explained"], vals[:5] / vals.sum(), rtol=1e-6)
 
 
+def test_pca_signs_of_any_direction(spark, tmp_path):
+    # made-up payments whose feature variances fall in a different order each time
+    for seed in range(4):
+        rng = np.random.default_rng(seed)
+        mix = rng.normal(size=(28, 28))
+        x = rng.normal(size=(60, 28)) @ mix
+        path = str(tmp_path / f"t{seed}")
+        spark.createDataFrame([(i, 0.0, [float(v) for v in r], 1.0, 0) for i, r in enumerate(x)],
+                              SCHEMAS["payments"]).write.parquet(f"{path}/payments.parquet")
+        xc = x - x.mean(axis=0)
+        vecs = np.linalg.eigh(np.cov(xc, rowvar=False))[1][:, ::-1][:, :5]
+        vecs = vecs * np.sign(vecs[np.argmax(np.abs(vecs), axis=0), range(5)])
+        got = payments.pca_scores(spark, path).orderBy("payment_id").collect()
+        np.testing.assert_allclose([r["scores"] for r in got], xc @ vecs, rtol=1e-6, atol=1e-6)
+
+
 def test_discriminant_matches_numpy(spark, small_dir):
     ids, x, y = _matrix(small_dir)
     m0, m1 = x[y == 0].mean(axis=0), x[y == 1].mean(axis=0)
