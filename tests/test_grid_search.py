@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tabwright.operators.models import grid_search, reliable
-from tabwright.plans import house_models
+from tabwright.plans import house_models, store_models
 
 
 def test_same_errors_as_the_library_search(spark):
@@ -35,3 +35,10 @@ def test_penalties_are_fitted_from_one_thread(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(LinearRegression, "fitMultiple", lambda self, data, maps: pytest.fail("fitted from a pool"))
     house_models.penalty_search(spark, tiny_dir, 2)
     assert seen == {threading.get_ident()}
+
+
+def test_sales_features_are_prepared_once_for_a_fold(spark, tiny_dir, monkeypatch):
+    fits, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    store_models.linear_forecast(spark, tiny_dir)
+    assert len(fits) == 4 + 1  # four folds and the final model
