@@ -177,6 +177,46 @@ def stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
               "crit_10 double, stationary boolean")
 
 
+def _order_coefficients(d: np.ndarray, e: np.ndarray, start: int, p: int, largest: int) -> np.ndarray:
+    """Least-squares coefficients of the orders (p, 0) to (p, largest), one per row: p lags of ``d``, then of ``e``.
+
+    The orders' columns extend each other, so one QR factorisation serves them all. Orders whose columns
+    depend on each other take the shortest solution instead."""
+    n, out = len(d), np.zeros((largest + 1, p + largest))
+    if p + largest == 0:
+        return out
+    x = np.column_stack([d[start - i:n - i] for i in range(1, p + 1)] + [e[start - j:n - j] for j in range(1, largest + 1)])
+    factor, r = np.linalg.qr(x)
+    size, y = np.abs(np.diag(r)), factor.T @ d[start:]
+    for q in range(largest + 1):
+        k = p + q
+        if k and k <= len(size) and size[:k].min() > 1e-9 * size[:k].max():
+            out[q, :k] = np.linalg.solve(r[:k, :k], y[:k])
+        elif k:
+            out[q, :k] = _ols(x[:, :k], d[start:])[0]
+    return out
+
+
+def _order_variances(d: np.ndarray, e: np.ndarray, start: int, ps: range, largest: int) -> np.ndarray:
+    """Residual variance of the orders (p, 0) to (p, largest), one row per p of ``ps``.
+
+    The residuals of all these orders are followed through time together."""
+    n, width = len(d), largest + 1
+    known, theta = np.zeros((n, len(ps) * width)), np.zeros((largest, len(ps) * width))
+    for i, p in enumerate(ps):
+        own = slice(i * width, (i + 1) * width)
+        beta = _order_coefficients(d, e, start, p, largest)
+        known[:, own], theta[:, own] = d[:, None], beta[:, p:].T
+        for lag in range(1, p + 1):
+            known[lag:, own] -= np.outer(d[:n - lag], beta[:, lag - 1])
+    res = np.zeros((largest + n, known.shape[1]))
+    with np.errstate(over="ignore", invalid="ignore"):  # a fit that is not invertible runs off
+        for t in range(n):
+            res[largest + t] = known[t] - np.einsum("jo,jo->o", theta, res[t:largest + t][::-1])
+        used = res[largest + start:]
+        return (np.einsum("to,to->o", used, used) / len(used)).reshape(len(ps), width)
+
+
 def best_order(values: np.ndarray) -> tuple[float, int, int] | None:
     """Lowest BIC and its (p, q) of ARIMA(p, 1, q), both orders up to a tenth of the series' length.
 
@@ -187,17 +227,18 @@ def best_order(values: np.ndarray) -> tuple[float, int, int] | None:
     largest = len(values) // 10
     m, e = _long_residuals(d, largest, largest)
     start = largest + m
+    rows = len(d) - start
+    together = max(1, 2000 // (largest + 1))  # about 2000 orders at a time bound the memory of long series
     best = None
-    for p in range(largest + 1):
-        for q in range(largest + 1):
-            with np.errstate(over="ignore", invalid="ignore"):  # a fit that is not invertible runs off
-                fit = _arma_hr(d, p, q, start, e)
-            if fit is None or not np.isfinite(fit[3]) or fit[3] <= 0:
-                continue
-            rows = len(fit[2])
-            bic = rows * math.log(fit[3]) + (p + q + 1) * math.log(rows)
-            if best is None or bic < best[0]:
-                best = (bic, p, q)
+    for first in range(0, min(largest + 1, rows - 1), together):
+        ps = range(first, min(first + together, largest + 1, rows - 1))
+        for p, variances in zip(ps, _order_variances(d, e, start, ps, largest)):
+            for q, sigma2 in enumerate(variances):
+                if rows <= p + q + 1 or not np.isfinite(sigma2) or sigma2 <= 0:
+                    continue
+                bic = rows * math.log(sigma2) + (p + q + 1) * math.log(rows)
+                if best is None or bic < best[0]:
+                    best = (bic, p, q)
     return best
 
 

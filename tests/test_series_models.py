@@ -37,3 +37,19 @@ def test_series_jobs(spark, small_dir):
     samples = wf.dropna()
     assert len(samples) > 0
     assert isinstance(samples, pd.DataFrame)
+
+
+def test_order_search_solves_orders_together(monkeypatch):
+    values = np.cumsum(np.random.default_rng(3).normal(size=60))
+    d = np.diff(values)
+    m, e = series_models._long_residuals(d, 6, 6)
+    bics = {}
+    for p in range(7):
+        for q in range(7):
+            used = series_models._arma_hr(d, p, q, 6 + m, e)[2]
+            bics[p, q] = len(used) * np.log(used @ used / len(used)) + (p + q + 1) * np.log(len(used))
+    calls, ols = [], series_models._ols
+    monkeypatch.setattr(series_models, "_ols", lambda x, y: calls.append(1) or ols(x, y))
+    bic, *order = series_models.best_order(values)
+    assert tuple(order) == min(bics, key=bics.get) and abs(bic - min(bics.values())) < 1e-8
+    assert len(calls) == 1  # the long autoregression; one fit per order would be 49 more
