@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.plans import backtests
 from tabwright.plans.payments import payments
+from tabwright.session import committed_versions
 from tabwright.streaming import fraud_alerts
 from tests.conftest import duck
 
@@ -62,6 +63,13 @@ def test_restart_and_redelivery_store_each_payment_once(spark, tiny_dir, tmp_pat
     assert stored.count() == stored.select("payment_id").distinct().count() == rows.filter("elapsed_sec >= 86400").select("payment_id").distinct().count()
 
 
+def test_waiting_payments_are_scored_as_one_batch(spark, tiny_dir, tmp_path):
+    data = str(tmp_path / "data")
+    spark.read.parquet(f"{tiny_dir}/payments.parquet").repartition(3).write.parquet(f"{data}/payments.parquet")
+    fraud_alerts.fraud_stream_scoring(spark, data, str(tmp_path / "job"))
+    assert committed_versions(spark, str(tmp_path / "job" / "alerts"), "batch") == [0]
+
+
 def test_history_of_one_class(spark, tmp_path):
     for fraud in (0, 1):
         data = str(tmp_path / str(fraud))
