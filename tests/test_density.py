@@ -30,6 +30,8 @@ def test_parts_and_blocks_find_every_neighbour(spark, monkeypatch):
     assert got["neighbours"].tolist() == near.sum(1).tolist()
     assert got["cluster"][core].tolist() == label[core].tolist()
     assert ((got["cluster"] == -1) == ~(near & core).any(1)).all()
+    noise = density.noise_pass(_frame(spark, x), "k", "v", 0.3, 10, [0, 1, 2, 3]).toPandas()
+    assert set(noise["k"]) == set(np.flatnonzero(~(near & core).any(1)))
 
 
 def test_points_are_compared_in_small_parts(spark, monkeypatch):
