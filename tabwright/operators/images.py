@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 #: Mean blue, green and red that image models of this kind are trained without.
 CHANNEL_MEANS = (103.939, 116.779, 123.68)
+IMAGES_AT_ONCE = 128
 
 
 def folder_label(path: Column) -> Column:
@@ -50,24 +51,30 @@ def centred_square(pixels: np.ndarray, size: int) -> np.ndarray:
     return rows[:, low] * (1 - share)[:, None] + rows[:, high] * share[:, None]
 
 
-def _by_image(files: DataFrame, column: str, turned: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``files`` with ``column`` in place of ``content``: what ``turned`` makes of an image, or null and a ``reason``."""
-    kept = [c for c in files.columns if c != "content"]
+def turn_images(batches: Iterator[pa.RecordBatch], kept: list[str], column: str, turned: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``IMAGES_AT_ONCE`` files with ``column`` and ``reason`` in place of ``content``.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, reasons = [], []
-            for content in batch.column("content"):
+    A prepared image is many times larger than its file, so a task never holds those of a whole incoming batch.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), IMAGES_AT_ONCE):
+            part, values, reasons = batch.slice(start, IMAGES_AT_ONCE), [], []
+            for content in part.column("content"):
                 try:
                     values.append(turned(decode_bitmap(content.as_py() or b"")))
                     reasons.append(None)
                 except ValueError as wrong:
                     values.append(None)
                     reasons.append(str(wrong))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(values, pa.list_(pa.float64())), pa.array(reasons, pa.string())],
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], pa.array(values, pa.list_(pa.float64())), pa.array(reasons, pa.string())],
                                              [*kept, column, "reason"])
 
-    return files.mapInArrow(work, ", ".join([*[f"`{c}` {files.schema[c].dataType.simpleString()}" for c in kept], f"{column} array<double>", "reason string"]))
+
+def _by_image(files: DataFrame, column: str, turned: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``files`` with ``column`` in place of ``content``: what ``turned`` makes of an image, or null and a ``reason``."""
+    kept = [c for c in files.columns if c != "content"]
+    return files.mapInArrow(lambda batches: turn_images(batches, kept, column, turned),
+                            ", ".join([*[f"`{c}` {files.schema[c].dataType.simpleString()}" for c in kept], f"{column} array<double>", "reason string"]))
 
 
 def model_input(pixels: np.ndarray, size: int) -> np.ndarray:

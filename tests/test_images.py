@@ -4,12 +4,13 @@ import os
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabwright.operators.images import centred_square, decode_bitmap
+from tabwright.operators.images import IMAGES_AT_ONCE, centred_square, decode_bitmap, turn_images
 from tabwright.plans import images
 from tabwright.sources.tables import load
 
@@ -45,6 +46,16 @@ def test_pixels(h, w, n):
                 assert got[i, j, c] == pytest.approx(row(y0) * (1 - y + y0) + row(y1) * (y - y0))
 
 
+def test_a_large_batch_is_prepared_in_small_pieces():
+    n = 3 * IMAGES_AT_ONCE + 1
+    files = pa.RecordBatch.from_pydict({"image_id": list(range(n)), "content": [bitmap(picture(2, 2)), b""] * (n // 2) + [b""] * (n % 2)})
+    pieces = list(turn_images(iter([files]), ["image_id"], "pixels", np.ravel))
+    assert [len(p) for p in pieces] == [IMAGES_AT_ONCE] * 3 + [1]
+    rows = pa.Table.from_batches(pieces).to_pylist()
+    assert [r["image_id"] for r in rows] == list(range(n))
+    assert all((r["pixels"] is None) == (r["reason"] is not None) == (r["image_id"] % 2 == 1 or r["image_id"] == n - 1) for r in rows)
+
+
 def test_class_folders(spark, tmp_path):
     for name in ("Cat/1.bmp", "cat/2.bmp", "dog/3.bmp", "dog/4.txt"):
         os.makedirs(tmp_path / name.split("/")[0], exist_ok=True)
