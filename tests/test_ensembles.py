@@ -3,6 +3,7 @@
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import uniform
 from tabwright.plans import boosting, ensembles, store_models
 from tabwright.sources.tables import load
 
@@ -39,6 +40,33 @@ def test_default_bagging_runs_with_few_frauds_and_uses_the_real_draws(spark, sma
     assert all((oob[r["payment_id"]]["oob_probability"] is None) == (min(r["w"]) > 0) for r in drawn)
 
 
+def test_members_sampled_together_take_their_first_rows_in_hash_order(spark):
+    rows = spark.range(1, 3001).selectExpr("id AS payment_id", "cast(id % 100 = 0 AS double) AS label", "array(1.0D) AS features")
+    seeds = ensembles._member_seeds(rows, range(3), 5)
+    got = {(r["member"], r["payment_id"]): r["w"] for r in ensembles._member_samples(rows, seeds).collect()}
+    want = {}
+    for m, s in seeds.items():
+        drawn = rows.select("payment_id", "label", ensembles._draws(s).alias("w"), uniform(f"{s}-neg", "payment_id").alias("u")).filter("w > 0").collect()
+        want |= {(m, r["payment_id"]): r["w"] for r in drawn if r["label"] == 1}
+        room = sum(r["w"] for r in drawn if r["label"] == 1)
+        for r in sorted((r for r in drawn if r["label"] == 0), key=lambda r: (r["u"], r["payment_id"])):
+            if room > 0:
+                want[m, r["payment_id"]] = min(r["w"], room)
+                room -= r["w"]
+    assert got == want
+
+
+def test_more_members_need_no_more_passes_over_the_payments(spark):
+    rows = spark.range(1, 2001).selectExpr("id AS payment_id", "cast(id % 50 = 0 AS double) AS label", "array(1.0D) AS features")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for n in (2, 20):
+        spark.sparkContext.setJobGroup(f"members-{n}", "")
+        ensembles._member_samples(rows, ensembles._member_seeds(rows, range(n), 5)).count()
+        jobs.append(len(tracker.getJobIdsForGroup(f"members-{n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 3
+
+
 def test_forest_sweeps(spark, small_dir, tmp_path):
     out = store_models.forest_sweeps(spark, small_dir, model_path=str(tmp_path / "rf")).toPandas()
     assert len(out) == 17 and (out["validation_rmse"] > 0).all()
