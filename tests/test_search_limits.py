@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tabwright.operators import trainer
 from tabwright.operators.density import connecting_links, dbscan
-from tabwright.operators.neighbours import knn
+from tabwright.operators.neighbours import knn, nearest
 
 
 def test_a_far_query_finds_its_neighbours(spark):
@@ -52,3 +53,22 @@ def test_gradients_match_finite_differences_under_dropout():
             down = loss()[0]
             weights[1, 0] += 1e-5
             assert abs((up - down) / 2e-5 - found[layer][0][1, 0]) < 1e-4
+
+
+@pytest.mark.parametrize("k", [1, 4])
+def test_neighbours_in_crowded_places_match_all_pairs(k):
+    draw = np.random.default_rng(2)
+    refs, x = draw.integers(0, 4, (300, 2)).astype(float), draw.integers(-1, 6, (40, 2)).astype(float)
+    rows, columns, dist, rank = nearest(x, refs, k)
+    want = np.sqrt(((x[:, None] - refs) ** 2).sum(2))
+    order = np.argsort(want, axis=1, kind="stable")[:, :k]
+    assert columns.tolist() == order.ravel().tolist() and rows.tolist() == np.repeat(np.arange(40), k).tolist()
+    assert dist.tolist() == np.take_along_axis(want, order, 1).ravel().tolist() and rank.tolist() == list(range(1, k + 1)) * 40
+
+
+def test_of_many_points_in_one_place_the_first_are_near(spark):
+    refs = spark.range(4000).selectExpr("id AS r", "(id % 200) / 200D AS x", "0D AS y")
+    queries = spark.range(1000).selectExpr("id AS q", "(id % 50) / 50D AS x", "0D AS y")
+    found = knn(queries, refs, "q", "r", ["x", "y"], 3, 2.0)
+    # the k first of the 20 references in the query's own place
+    assert found.count() == 3000 and found.filter("dist <> 0 OR r <> q % 50 * 4 + 200 * (nn_rank - 1)").isEmpty()
